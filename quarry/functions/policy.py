@@ -44,38 +44,39 @@ STAMP_MIN = int((dt.datetime(STAMP_FIRST_YEAR, 1, 1, tzinfo=dt.timezone.utc) - _
 STAMP_END = int((dt.datetime(STAMP_LAST_YEAR + 1, 1, 1, tzinfo=dt.timezone.utc) - _EPOCH).total_seconds())
 
 
-def _parts(raw: Column) -> Column:
+# A year-first date: a two-digit or 20xx year, then a one- or two-digit
+# month and day, split by one delimiter used twice. Text holding '-' can only
+# match with '-', so this agrees with choosing '-' when present, else '/'.
+_DATE_SHAPE = r"^(20[0-9]{2}|[0-9]{2})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
+
+
+def _is_missing(raw: Column) -> Column:
+    """No date at all: null, empty, 'Invalid date', or not exactly three parts."""
     delim = F.when(raw.contains("-"), F.lit("-")).otherwise(F.lit("/"))
-    return F.split(raw, delim, -1)
+    return raw.isNull() | raw.isin("", "Invalid date") | (F.size(F.split(raw, delim, -1)) != 3)
+
+
+def _parsed(raw: Column) -> Column:
+    """The calendar date of a well-shaped text, NULL for any other text."""
+    y = F.regexp_extract(raw, _DATE_SHAPE, 1)
+    m = F.regexp_extract(raw, _DATE_SHAPE, 3)
+    d = F.regexp_extract(raw, _DATE_SHAPE, 4)
+    text = F.concat_ws("-", F.lpad(y, 4, "20"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+    return F.when(y != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_state(raw: Column) -> Column:
     """'missing', 'invalid' or 'ok' for a raw date text."""
-    parts = _parts(raw)
-    y0, m0, d0 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    y = F.when(F.length(y0) == 2, F.concat(F.lit("20"), y0)).otherwise(y0)
-    m = F.when(F.length(m0) == 1, F.concat(F.lit("0"), m0)).otherwise(m0)
-    d = F.when(F.length(d0) == 1, F.concat(F.lit("0"), d0)).otherwise(d0)
-    shape_ok = (F.length(y) == 4) & y.startswith("20") & (F.length(m) == 2) & (F.length(d) == 2)
-    digits_ok = F.concat(y, m, d).rlike("^[0-9]{8}$")
-    value = F.try_to_date(F.concat(y, m, d), "yyyyMMdd")
-    missing = raw.isNull() | raw.isin("", "Invalid date") | (F.size(parts) != 3)
     return (
-        F.when(missing, F.lit(MISSING))
-        .when(shape_ok & digits_ok & value.isNotNull(), F.lit(OK))
+        F.when(_is_missing(raw), F.lit(MISSING))
+        .when(_parsed(raw).isNotNull(), F.lit(OK))
         .otherwise(F.lit(INVALID))
     )
 
 
 def date_value(raw: Column) -> Column:
     """The cleaned date, NULL unless the text is an ok date."""
-    parts = _parts(raw)
-    y0, m0, d0 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    y = F.when(F.length(y0) == 2, F.concat(F.lit("20"), y0)).otherwise(y0)
-    m = F.when(F.length(m0) == 1, F.concat(F.lit("0"), m0)).otherwise(m0)
-    d = F.when(F.length(d0) == 1, F.concat(F.lit("0"), d0)).otherwise(d0)
-    value = F.try_to_date(F.concat(y, m, d), "yyyyMMdd")
-    return F.when(date_state(raw) == OK, value)
+    return F.when(~_is_missing(raw), _parsed(raw))
 
 
 def stamp_seconds(raw: Column) -> Column:

@@ -518,20 +518,25 @@ def validate(rows: DataFrame) -> DataFrame:
     (rows with an empty base pass through with ``dupSeq`` 0)."""
     policies = rows.where(F.col("policyBase") != "")
     termed = build_terms(group_policies(split_duplicates(policies)))
-    parsed = termed.where(F.col("parseReason").isNull())
-    rejected = termed.where(F.col("parseReason").isNotNull()).withColumns(
+    # Validation runs over every policy in one pass; a policy already rejected
+    # while building terms then keeps its status and reports that reason.
+    checked = validate_terms(termed)
+    rejected = F.col("parseReason").isNotNull()
+
+    def unless_rejected(name: str, value: Column) -> Column:
+        return F.when(rejected, value).otherwise(F.col(name))
+
+    return checked.withColumns(
         {
-            "finalStatus": F.col("status"),
-            "softDeleted": F.lit(False),
-            "issueCode": F.col("parseIssue"),
-            "policyReason": F.col("parseReason"),
-            "policyIssue": F.col("parseIssue"),
-            "reportsFailure": F.lit(True),
-            "convertible": F.lit(False),
+            "finalStatus": unless_rejected("finalStatus", F.col("status")),
+            "softDeleted": unless_rejected("softDeleted", F.lit(False)),
+            "issueCode": unless_rejected("issueCode", F.col("parseIssue")),
+            "policyReason": unless_rejected("policyReason", F.col("parseReason")),
+            "policyIssue": unless_rejected("policyIssue", F.col("parseIssue")),
+            "reportsFailure": unless_rejected("reportsFailure", F.lit(True)),
+            "convertible": unless_rejected("convertible", F.lit(False)),
         }
     )
-    checked = validate_terms(parsed)
-    return checked.unionByName(rejected, allowMissingColumns=True)
 
 
 # --------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions import policy as P
 from quarry.operators import policy as ops
 from quarry.operators.joins import broadcast_if_small
+from quarry.session import cut_lineage
 from quarry.sources.policy import CHECK_COLUMNS, REPORT_COLUMNS
 
 
@@ -39,8 +40,12 @@ def standalone_quotes(rows: DataFrame) -> DataFrame:
 def run_migration(txns: DataFrame, id_lists: DataFrame, overrides: DataFrame, fallback_sort_date: bool = False) -> Migration:
     """Load, group, build terms and validate. ``txns`` carries ``rowSeq``."""
     loaded = ops.load_transactions(txns, id_lists, overrides, fallback_sort_date)
-    rows = loaded.rows
-    checked = ops.validate(rows)
+    # Loaded rows feed policies, quotes and the report; validated rows feed
+    # commands, issues and the report. Each is written once to the shared
+    # checkpoint folder so later stages read it instead of recomputing, and a
+    # lost executor costs no more than the stage it was running.
+    rows = cut_lineage(loaded.rows)
+    checked = cut_lineage(ops.validate(rows))
     non_policies = rows.where(F.col("policyBase") == "").withColumn("dupSeq", F.lit(0))
     return Migration(loaded, checked, standalone_quotes(rows), non_policies)
 
@@ -49,7 +54,7 @@ def outbox(m: Migration) -> DataFrame:
     """All planned commands: standalone quotes first, then convertible
     policies; ``seq`` orders commands within one quote or policy."""
     quote_cmds = ops.quote_commands(m.quotes).withColumns(
-        {"noTermNumber": F.lit(False), "parentPortalId": F.lit(None).cast("string")}
+        {"dupSeq": F.lit(0), "noTermNumber": F.lit(False), "parentPortalId": F.lit(None).cast("string")}
     )
     policy_cmds = ops.lifecycle_commands(m.checked)
     cols = ["policyBase", "dupSeq", "portalId", "seq", "command", "cmdStatus", "parentPortalId",
@@ -357,12 +362,17 @@ def patch_documents(docs: DataFrame, rows: DataFrame, state: DataFrame, state_ke
     name_num = F.coalesce(text("brokerNameAndNumber"), F.lit(""))
     inner = F.regexp_extract(name_num, r"^[^(]*\(([^)]*)\)", 1)
     has_parens = name_num.rlike(r"^[^(]*\([^)]*\)")
+    def as_variant(sql: str) -> Column:
+        # A JSON string value as a variant: wrap it in an object, parse, and take the field.
+        return F.expr(f"variant_get(parse_json(to_json(named_struct('v', {sql}))), '$.v', 'variant')")
+
     updates = F.map_from_arrays(
         F.array(F.lit("createdDate"), F.lit("status"), F.lit("brokerNumber"), F.lit(state_key)),
         F.array(
-            F.when(F.col("createdEff").isNull(), F.expr("to_variant_object(date_format(stamp, 'yyyy-MM-dd'))")),
-            F.when(status == "bound", F.expr("to_variant_object('issued')")),
-            F.when((broker == "") & has_parens, F.expr("to_variant_object(regexp_extract(coalesce(variant_get(_m['brokerNameAndNumber'], '$', 'string'), ''), '^[^(]*\\\\(([^)]*)\\\\)', 1))")),
+            F.when(F.col("createdEff").isNull() & F.col("stamp").isNotNull(), as_variant("date_format(stamp, 'yyyy-MM-dd')")),
+            F.when(status == "bound", as_variant("'issued'")),
+            F.when((broker == "") & has_parens, as_variant(
+                "regexp_extract(coalesce(variant_get(_m['brokerNameAndNumber'], '$', 'string'), ''), '^[^(]*\\\\(([^)]*)\\\\)', 1)")),
             F.expr("parse_json(_state)"),
         ),
     )
