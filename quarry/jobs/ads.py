@@ -19,6 +19,8 @@ from quarry.plans import refresh
 from quarry.session import new_work_dir, use_utc
 from quarry.sources import ads as sinks
 from quarry.sources.tables import read_table
+from quarry.streaming import ads as streams
+from quarry.streaming.sources import table_stream
 
 SCAN_START = "2026-03-10 00:00:00"
 SCAN_END = "2026-03-11 00:00:00"
@@ -297,3 +299,20 @@ def ads_hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     refresh.refresh(spark, detail, media, tables, now=last, lookback_hours=refresh.hours_between(first, last) + 1)
     refresh.refresh(spark, detail, media, tables, now=last, lookback_hours=24)
     return tables.read_stage(spark)
+
+
+def ads_stream_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the four reporting tables current from a stream of ad requests:
+    every micro-batch rebuilds the event hours it touches within 24 hours of
+    arrival. The stream is run, then restarted from its checkpoint (which
+    rebuilds nothing new), and the stage table is read back."""
+    use_utc(spark)
+    root = new_work_dir(spark, "ads-stream")
+    tables = refresh.ReportTables.under(f"{root}/tables")
+    for _ in range(2):
+        query = streams.start_refresh(
+            spark, table_stream(spark, tables_dir, "ad_requests"), _requests(spark, tables_dir),
+            _media(spark, tables_dir), tables, f"{root}/checkpoint",
+        )
+        query.awaitTermination()
+    return tables.read_stage(spark)

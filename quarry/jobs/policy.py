@@ -53,6 +53,17 @@ def policy_filter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.filter_rows(_txns(spark, tables_dir), drop).select("portalId", "lineNo")
 
 
+def policy_read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction table written as the positional CSV extract (short
+    lines for rows with null fields) and read back; short lines are
+    quarantined with their position to a new folder."""
+    root = new_work_dir(spark, "txn-extract")
+    io.write_transactions(read_table(spark, tables_dir, "policy_txns"), f"{root}/extract")
+    rows, short = io.read_transactions(spark, f"{root}/extract")
+    short.write.mode("errorifexists").parquet(f"{root}/short-lines")
+    return rows
+
+
 def policy_read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct already processed ids from the history list."""
     return io.read_history(_lists(spark, tables_dir))

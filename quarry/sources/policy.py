@@ -3,7 +3,7 @@ report, the 30-column report, issue outputs and quote documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -44,35 +44,70 @@ def _csv_options(reader):
     )
 
 
+def _quoted(c: Column) -> Column:
+    """A CSV field: always quoted, inner quotes doubled."""
+    return F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def write_transactions(txns: DataFrame, path: str, order: str = "lineNo") -> None:
+    """Write transactions as the positional CSV extract the migration reads.
+
+    One header line, then one line per row in ``order``; every field is
+    quoted with inner quotes doubled. A row with null fields becomes a short
+    line holding only its leading non-null fields, as a truncated extract
+    would. Lines are range-partitioned by ``order``, so part files hold
+    consecutive runs of lines and their names follow file order.
+    """
+    fields = []
+    present = F.lit(True)
+    for c in TEXT_COLUMNS:
+        present = present & F.col(c).isNotNull()
+        fields.append(F.when(present, _quoted(F.col(c))))
+    header = txns.sparkSession.createDataFrame([(-1, ",".join(TEXT_COLUMNS))], "_k long, value string")
+    lines = txns.select(F.col(order).cast("long").alias("_k"), F.concat_ws(",", *fields).alias("value"))
+    (
+        header.unionByName(lines)
+        .repartitionByRange("_k")
+        .sortWithinPartitions("_k")
+        .select("value")
+        .write.mode("errorifexists")
+        .text(path)
+    )
+
+
 def read_transactions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read the positional transaction CSV as text with its file order.
 
-    Returns ``(rows, short_lines)``. Fields are taken by position (the header
-    only names them), empty fields are ''. ``rowSeq`` is the 0-based position
-    among data lines of a file. A quoted field may span lines, so a file is
-    read whole by one task; very large extracts should carry their own order
-    column instead. Lines with fewer than 16 fields are returned apart, with
-    their ``rowSeq``.
+    Returns ``(rows, short_lines)``. Fields are taken by position with an
+    explicit all-text schema, so nothing is inferred or converted; empty
+    fields are ''. ``rowSeq`` is the 0-based position among data lines over
+    the part files in name order. A quoted field may span lines, so each part
+    file is read by one task; positions inside a file come from the scan
+    order, and each file's offset from a small per-file count. The header is
+    the first line of the first file. Lines with fewer than 16 fields are
+    returned apart, with their ``rowSeq`` and raw text.
     """
     schema = _text_schema(TEXT_COLUMNS, corrupt=True)
     raw = (
         _csv_options(spark.read)
+        .option("header", False)
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("enforceSchema", True)
         .schema(schema)
         .csv(path)
     )
-    tagged = raw.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_mono": F.monotonically_increasing_id()}
-    )
-    w = Window.partitionBy("_file").orderBy("_mono")
-    seq = tagged.withColumn("rowSeq", (F.row_number().over(w) - 1).cast("bigint"))
-    short = F.col(CORRUPT).isNotNull() | F.col(TEXT_COLUMNS[-1]).isNull()
-    rows = seq.where(~short).select(
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS], "rowSeq"
+    tagged = raw.withColumns({"_file": F.col("_metadata.file_path"), "_mono": F.monotonically_increasing_id()})
+    files = tagged.groupBy("_file").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per part file: a small table, broadcast to place every line.
+    offsets = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    placed = tagged.join(F.broadcast(offsets), "_file").withColumn(
+        "_line", F.col("_offset") + F.col("_mono") - F.col("_first")
     )
-    rejects = seq.where(short).select(
-        "rowSeq", F.col("_file").alias("file"), F.coalesce(F.col(CORRUPT), F.lit("")).alias("line"),
+    data = placed.where(F.col("_line") > 0).withColumn("rowSeq", (F.col("_line") - 1).cast("bigint"))
+    short = F.col(CORRUPT).isNotNull()
+    rows = data.where(~short).select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS], "rowSeq")
+    rejects = data.where(short).select(
+        "rowSeq", "portalId", F.col("_file").alias("file"), F.col(CORRUPT).alias("line"),
         F.lit("short line").alias("reason"),
     )
     return rows, rejects
