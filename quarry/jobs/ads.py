@@ -316,3 +316,148 @@ def ads_stream_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         query.awaitTermination()
     return tables.read_stage(spark)
+
+
+# DuckDB statements over the input tables (registered as views under their
+# names, session time zone UTC) stating what some of these jobs return; the
+# tests compare the jobs with them.
+
+SCAN_RANGE_SQL = f"""
+SELECT reqId, reqTime, landedAt, reqType, prebidSiteId FROM ad_requests
+WHERE reqTime >= TIMESTAMPTZ '{SCAN_START}+00' AND reqTime < TIMESTAMPTZ '{SCAN_END}+00'
+"""
+
+FILL_DEFAULTS_SQL = """
+SELECT reqId, coalesce(reqType, '') AS reqType, coalesce(prebidSiteId, 0) AS prebidSiteId,
+  coalesce(prebidSiteName, '') AS prebidSiteName, coalesce(ctry, '') AS ctry, coalesce(state, '') AS state,
+  coalesce(dma, '') AS dma, coalesce(domain, '') AS domain, coalesce(device, '') AS device,
+  coalesce(browser, '') AS browser, coalesce(os, '') AS os, coalesce(utmCampaign, '') AS utmCampaign,
+  coalesce(utmMedium, '') AS utmMedium, coalesce(utmSource, '') AS utmSource, coalesce(utmTerm, '') AS utmTerm,
+  coalesce(utmContent, '') AS utmContent, coalesce(subId, '') AS subId,
+  coalesce(meta.prodType, '') AS prodType, coalesce(meta.clientVers, '') AS clientVers,
+  coalesce(meta.style, '') AS style, coalesce(meta.sid, 0) AS sid, coalesce(meta.refReqCode, 0) AS refReqCode,
+  coalesce(meta.refNotifyCode, 0) AS refNotifyCode, coalesce(meta.radPercent, 100.0) AS radPercent,
+  coalesce(sessionStart, false) AS sessionStart, coalesce(len(meta.defaultMids), 0) AS defaultMidCount
+FROM ad_requests
+"""
+
+SPLIT_SITE_MODE_SQL = """
+SELECT reqId,
+  CASE WHEN prebidSiteName IN ('auto', 'man') THEN '' ELSE coalesce(prebidSiteName, '') END AS siteName,
+  CASE WHEN prebidSiteName IN ('auto', 'man') THEN prebidSiteName ELSE '' END AS juiceType
+FROM ad_requests
+"""
+
+SIZE_LABEL_SQL = """
+WITH u AS (SELECT reqId, adUnits[i] AS unit, i - 1 AS unitPos
+           FROM (SELECT reqId, adUnits, unnest(generate_series(1, len(adUnits))) AS i FROM ad_requests)),
+s AS (SELECT reqId, unitPos, unit.sizes[j] AS size, j - 1 AS sizePos
+      FROM (SELECT *, unnest(generate_series(1, len(unit.sizes))) AS j FROM u))
+SELECT reqId, unitPos, sizePos,
+  CAST(size.w AS VARCHAR) || 'x' || CAST(size.h AS VARCHAR) || ' ' || size.mt AS label
+FROM s
+"""
+
+ENRICH_MEDIA_SQL = """
+WITH i AS (SELECT reqId, imps[n] AS imp, n - 1 AS impNum
+           FROM (SELECT reqId, imps, unnest(generate_series(1, len(imps))) AS n FROM ad_requests))
+SELECT i.reqId, i.impNum, i.imp.mid AS mid, coalesce(m.adType, '') AS adType,
+  coalesce(m.tid, 0) AS tid, coalesce(m.aid, 0) AS aid
+FROM i LEFT JOIN ad_media m ON m.mid = i.imp.mid
+"""
+
+CLASSIFY_DEVICE_SQL = """
+SELECT device,
+  CASE WHEN device = '0' THEN 'Desktop'
+       WHEN device = 'ipad' OR contains(device, 'tablet') THEN 'Tablet'
+       WHEN device = 'iphone' OR contains(device, 'mobile') THEN 'Mobile'
+       ELSE 'Other' END AS deviceClass,
+  count(*) AS rows
+FROM ad_requests GROUP BY device
+"""
+
+CLASSIFY_BROWSER_SQL = """
+SELECT browser,
+  CASE WHEN contains(lower(browser), 'android') THEN 'Android'
+       WHEN contains(lower(browser), 'aolshield') THEN 'AOLShield'
+       WHEN contains(lower(browser), 'chrome') THEN 'Chrome'
+       WHEN contains(lower(browser), 'chromium') THEN 'Chromium'
+       WHEN lower(browser) = 'edge' THEN 'Edge'
+       WHEN contains(lower(browser), 'facebook') THEN 'Facebook'
+       WHEN contains(lower(browser), 'firefox') THEN 'Firefox'
+       WHEN contains(lower(browser), 'goanna') THEN 'Goanna'
+       WHEN contains(lower(browser), 'internet explorer') THEN 'Internet Explorer'
+       WHEN contains(lower(browser), 'mozilla') THEN 'Mozilla'
+       WHEN lower(browser) = 'news' THEN 'News'
+       WHEN contains(lower(browser), 'opera') THEN 'Opera'
+       WHEN contains(lower(browser), 'safari') THEN 'Safari'
+       WHEN contains(lower(browser), 'snapchat') THEN 'Snapchat'
+       ELSE 'Other' END AS browserClass,
+  count(*) AS rows
+FROM ad_requests GROUP BY browser
+"""
+
+CLASSIFY_OS_SQL = """
+SELECT os,
+  CASE WHEN contains(lower(os), 'android') THEN 'Android'
+       WHEN contains(lower(os), 'cros') THEN 'CrOS'
+       WHEN contains(lower(os), 'fedora') THEN 'Fedora'
+       WHEN contains(lower(os), 'ios') THEN 'iOS'
+       WHEN contains(lower(os), 'linux') THEN 'Linux'
+       WHEN contains(lower(os), 'mac os') THEN 'Mac OS'
+       WHEN contains(lower(os), 'opera') THEN 'Opera'
+       WHEN contains(lower(os), 'ubuntu') THEN 'Ubuntu'
+       WHEN contains(lower(os), 'windows') THEN 'Windows'
+       ELSE 'Other' END AS osClass,
+  count(*) AS rows
+FROM ad_requests GROUP BY os
+"""
+
+HOUR_BUCKETS_SQL = """
+SELECT date_trunc('hour', reqTime) AS hour, count(*) AS rows, count(DISTINCT reqId) AS requests
+FROM ad_requests GROUP BY 1
+"""
+
+HOUR_COVERAGE_SQL = """
+SELECT date_trunc('hour', reqTime) AS hour, count(*) AS rows
+FROM ad_requests WHERE reqType = 'UDM' GROUP BY 1
+"""
+
+BACKFILL_HOURS_SQL = f"""
+WITH c AS (SELECT TIMESTAMPTZ '{BACKFILL_NOW}+00' - INTERVAL 1 HOUR - INTERVAL (k) HOUR AS hour
+           FROM range(0, 24) t(k)),
+l AS (SELECT date_trunc('hour', TIMESTAMPTZ '{BACKFILL_NOW}+00') - INTERVAL 1 HOUR AS latest)
+SELECT date_trunc('hour', c.hour) AS hour,
+  CASE WHEN date_trunc('hour', c.hour) = l.latest THEN 'latest' ELSE 'missing' END AS reason
+FROM c, l
+WHERE date_trunc('hour', c.hour) = l.latest OR NOT EXISTS (
+  SELECT 1 FROM ad_requests a WHERE a.reqType = 'UDM'
+    AND a.reqTime >= date_trunc('hour', c.hour) AND a.reqTime < date_trunc('hour', c.hour) + INTERVAL 1 HOUR)
+"""
+
+LOCAL_HOUR_RANGES_SQL = """
+WITH s AS (SELECT DISTINCT strftime(timezone('America/Los_Angeles', reqTime), '%Y%m%d%H') AS stamp,
+                  reqTime FROM ad_requests)
+SELECT stamp, min(date_trunc('hour', reqTime)) AS startUtc, min(date_trunc('hour', reqTime)) + INTERVAL 1 HOUR AS endUtc
+FROM s GROUP BY stamp
+"""
+
+REQUEST_COUNTS_SQL = """
+SELECT date_trunc('hour', reqTime) AS hour, coalesce(reqType, '') AS reqType,
+  count(DISTINCT reqId) FILTER (WHERE coalesce(meta.refReqCode, 0) = 0) AS impRequests,
+  count(DISTINCT reqId) FILTER (WHERE coalesce(meta.refReqCode, 0) > 0) AS refRequests
+FROM ad_requests
+WHERE len(list_filter(bidRequests, lambda b: b.bidder = 'N/A')) > 0
+GROUP BY 1, 2
+"""
+
+APPEND_SUMMARY_SQL = """
+WITH c AS (SELECT date_trunc('hour', reqTime) AS hour, coalesce(reqType, '') AS reqType,
+                  count(DISTINCT reqId) AS requests FROM ad_requests GROUP BY 1, 2)
+SELECT * FROM c UNION ALL SELECT * FROM c
+"""
+
+REPLACE_HOURS_SQL = """
+SELECT date_trunc('hour', reqTime) AS hour, coalesce(reqType, '') AS reqType, count(*) AS rows
+FROM ad_requests GROUP BY 1, 2
+"""

@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension and side tables up to this many rows are shipped to every task.
+# Without adaptive execution, side tables up to this many rows are shipped to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
+    """Let ``df`` be broadcast to a join only when its size is known to be small.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a big
-    table. Beyond the bound no hint is given and Spark (with AQE) picks a
-    shuffle join.
+    With adaptive execution (on by default) Spark measures each join side at
+    runtime, after its shuffle stage, and switches to a broadcast join only
+    when the measured size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger side keeps
+    the shuffle join. That check costs nothing extra, so ``df`` is returned
+    as it is. Without adaptive execution the side is counted (at most
+    ``max_rows + 1`` rows are read) and hinted only within the bound.
     """
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true")
+    if adaptive.lower() == "true":
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
