@@ -443,3 +443,203 @@ def policy_patch_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = io.classify_documents(read_table(spark, tables_dir, "quote_docs")).where(F.col("status") == "ok")
     return plans.patch_documents(docs.select("portalId", "doc"), m.checked.unionByName(
         m.non_policies, allowMissingColumns=True), state)
+
+
+# DuckDB statements over the input tables (registered as views under their
+# names, session time zone UTC) stating what some of these jobs return; the
+# tests compare the jobs with them.
+
+_TEXT = ", ".join(ops.TEXT_COLUMNS)
+_TIE_SQL = ", ".join(f"{c} NULLS FIRST" for c in ops.TIE_BREAK)
+
+
+def _date_parts_sql(raw: str) -> str:
+    """Year, month and day text of a raw date, padded as the cleaning rules say."""
+    parts = f"string_split({raw}, CASE WHEN contains({raw}, '-') THEN '-' ELSE '/' END)"
+    return (
+        f"CASE WHEN len({parts}[1]) = 2 THEN '20' || {parts}[1] ELSE {parts}[1] END",
+        f"CASE WHEN len({parts}[2]) = 1 THEN '0' || {parts}[2] ELSE {parts}[2] END",
+        f"CASE WHEN len({parts}[3]) = 1 THEN '0' || {parts}[3] ELSE {parts}[3] END",
+        parts,
+    )
+
+
+def _date_state_sql(raw: str) -> str:
+    y, m, d, parts = _date_parts_sql(raw)
+    return f"""CASE WHEN {raw} IS NULL OR {raw} IN ('', 'Invalid date') OR len({parts}) <> 3 THEN 'missing'
+      WHEN len({y}) = 4 AND starts_with({y}, '20') AND len({m}) = 2 AND len({d}) = 2
+       AND regexp_full_match({y} || {m} || {d}, '[0-9]{{8}}')
+       AND try_strptime({y} || {m} || {d}, '%Y%m%d') IS NOT NULL THEN 'ok'
+      ELSE 'invalid' END"""
+
+
+def _date_value_sql(raw: str) -> str:
+    y, m, d, _ = _date_parts_sql(raw)
+    return f"CASE WHEN ({_date_state_sql(raw)}) = 'ok' THEN CAST(try_strptime({y} || {m} || {d}, '%Y%m%d') AS DATE) END"
+
+
+def _stamp_secs_sql(raw: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({raw}, '[+-]?[0-9]+') AND TRY_CAST({raw} AS BIGINT) >= {P.STAMP_MIN} "
+        f"AND TRY_CAST({raw} AS BIGINT) < {P.STAMP_END} THEN TRY_CAST({raw} AS BIGINT) END"
+    )
+
+
+def _base_sql(col: str) -> str:
+    return f"coalesce(regexp_extract({col}, '(?s)^(.*)-[^-]*$', 1), '')"
+
+
+def _ids_sql(name: str) -> str:
+    return f"SELECT DISTINCT split_part(portalId, ',', 1) AS id FROM policy_id_lists WHERE listName = '{name}'"
+
+
+APPLY_OVERRIDES_SQL = """
+SELECT t.portalId, t.lineNo, coalesce(o.effDate, t.effDate) AS effDate,
+  coalesce(o.transStatus, CASE WHEN t.transStatus = 'bound' THEN 'issued' ELSE t.transStatus END) AS status
+FROM policy_txns t LEFT JOIN policy_overrides o USING (portalId)
+"""
+
+CLEAN_DATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT portalId, lineNo, '{c}' AS column, {c} AS raw, {_date_state_sql(c)} AS state, "
+    f"{_date_value_sql(c)} AS value FROM policy_txns"
+    for c in P.DATE_COLUMNS
+)
+
+CLEAN_TIMESTAMPS_SQL = f"""
+SELECT portalId, lineNo, transStamp AS raw,
+  CASE WHEN ({_stamp_secs_sql('transStamp')}) IS NOT NULL THEN 'ok' ELSE 'invalid' END AS state,
+  to_timestamp({_stamp_secs_sql('transStamp')}) AS stamp
+FROM policy_txns
+"""
+
+DERIVE_KEYS_SQL = f"SELECT portalId, lineNo, {_base_sql('policyNum')} AS policyBase FROM policy_txns"
+
+FILTER_ROWS_SQL = f"""
+SELECT portalId, lineNo FROM policy_txns
+WHERE {' AND '.join(f'{c} IS NOT NULL' for c in ops.TEXT_COLUMNS)} AND portalId <> ''
+  AND portalId NOT IN ({_ids_sql('drop')})
+"""
+
+FORMAT_REPORT_SQL = f"""
+SELECT portalId, lineNo,
+  coalesce(strftime({_date_value_sql('effDate')}, '%Y-%m-%d'), 'N/A') AS effDateText,
+  coalesce(strftime(to_timestamp({_stamp_secs_sql('transStamp')}), '%Y-%m-%d %H:%M:%S'), 'N/A') AS stampText
+FROM policy_txns
+"""
+
+NORMALIZE_STATUS_SQL = """
+SELECT portalId, lineNo, transStatus AS origStatus, effDate AS origEffDate,
+  CASE WHEN transStatus = 'bound' THEN 'issued' ELSE transStatus END AS status
+FROM policy_txns
+"""
+
+READ_HISTORY_SQL = f"SELECT id AS portalId FROM ({_ids_sql('history')}) WHERE id <> ''"
+
+READ_PREVIOUS_SQL = """
+SELECT portalId, termNumber, transactionType, transactionNumber, transactionStatus, quoteNumber, active,
+  inactiveReason, allowableActions, convStatus, failReason
+FROM (SELECT *, row_number() OVER (PARTITION BY portalId ORDER BY lineNo DESC) AS n
+      FROM prior_report WHERE portalId <> '')
+WHERE n = 1
+"""
+
+SKIP_PROCESSED_SQL = f"""
+SELECT portalId, lineNo FROM policy_txns
+WHERE portalId NOT IN (SELECT portalId FROM ({READ_HISTORY_SQL}))
+"""
+
+SORT_DATE_SQL = f"SELECT portalId, lineNo, {_date_value_sql('transEffDate')} AS sortDate FROM policy_txns"
+
+SPLIT_DUPLICATES_SQL = f"""
+WITH r AS (SELECT *, {_base_sql('policyNum')} AS policyBase FROM policy_txns
+           WHERE portalId <> '')
+SELECT portalId, lineNo, policyBase,
+  CAST(CASE WHEN transType = 'new business'
+       THEN row_number() OVER (PARTITION BY policyBase, transType = 'new business'
+                               ORDER BY lineNo, {_TIE_SQL}) - 1
+       ELSE 0 END AS INTEGER) AS dupSeq
+FROM r WHERE policyBase <> ''
+"""
+
+SPLIT_EXCLUDED_SQL = f"""
+SELECT portalId, lineNo, portalId IN ({_ids_sql('exclude')}) AS excluded FROM policy_txns
+"""
+
+STANDALONE_QUOTES_SQL = f"""
+SELECT portalId, lineNo, policyNum, transStatus FROM policy_txns
+WHERE portalId <> '' AND transType = 'new business' AND {_base_sql('policyNum')} = ''
+"""
+
+QUOTE_COMMANDS_SQL = f"""
+WITH q AS (SELECT DISTINCT {_TEXT} FROM policy_txns
+           WHERE portalId <> '' AND transType = 'new business' AND {_base_sql('policyNum')} = '')
+SELECT portalId, 0 AS seq, 'NEW' AS command, NULL AS status FROM q
+UNION ALL
+SELECT portalId, 1, 'MARK', 'Rated' FROM q WHERE transStatus <> 'created'
+UNION ALL
+SELECT portalId, CASE WHEN transStatus <> 'created' THEN 2 ELSE 1 END, 'DECLINE', NULL FROM q
+WHERE transStatus = 'declined'
+"""
+
+VIEW_FLAG_SQL = """
+WITH i AS (SELECT callSeq, CAST(n - 1 AS INTEGER) AS pos, data[n] AS item
+           FROM (SELECT callSeq, data, unnest(generate_series(1, len(data))) AS n FROM lifecycle_responses))
+SELECT callSeq, pos, item.portalId AS portalId,
+  coalesce(item.active, false) AND item.transactionType IS DISTINCT FROM 'Deletion'
+  OR coalesce(item.transactionType IN ('New Business', 'Renewal')
+              AND item.inactiveReason IN ('Declined', 'Lost', 'Expired'), false) AS view
+FROM i
+"""
+
+_ITEMS_SQL = """
+SELECT callSeq, n AS pos, data[n] AS item
+FROM (SELECT callSeq, data, unnest(generate_series(1, len(data))) AS n FROM lifecycle_responses)
+"""
+
+LATEST_STATE_SQL = f"""
+WITH i AS ({_ITEMS_SQL}),
+l AS (SELECT item.portalId AS portalId, arg_max(item, (callSeq, pos)) AS item FROM i GROUP BY 1),
+q AS (SELECT item.portalId AS portalId, arg_max(item.quoteNumber, (callSeq, pos)) AS quoteNumber
+      FROM i WHERE item.quoteNumber <> '' GROUP BY 1)
+SELECT l.portalId, item.riskId AS riskId, q.quoteNumber, item.transactionType AS transactionType,
+  item.termNumber AS termNumber, item.transactionNumber AS transactionNumber,
+  item.transactionStatus AS transactionStatus, item.active AS active, item.inactiveReason AS inactiveReason,
+  item.allowableActions AS allowableActions
+FROM l LEFT JOIN q USING (portalId)
+"""
+
+COMPARE_ACTIONS_SQL = f"""
+WITH o AS (SELECT portalId, CASE WHEN allowableActions = '' THEN []::VARCHAR[]
+                                 ELSE string_split(allowableActions, ',') END AS old
+           FROM ({READ_PREVIOUS_SQL})),
+n AS (SELECT portalId, coalesce(allowableActions, []::VARCHAR[]) AS new FROM ({LATEST_STATE_SQL}))
+SELECT portalId, CAST(len(old) AS INTEGER) AS oldCount, CAST(len(new) AS INTEGER) AS newCount,
+  len(old) = len(new) AND len(list_filter(old, lambda a: NOT list_contains(new, a))) = 0 AS match
+FROM o JOIN n USING (portalId)
+"""
+
+WRITE_REPORT_SQL = f"SELECT {', '.join(io.REPORT_COLUMNS)} FROM prior_report"
+
+READ_TRANSACTIONS_SQL = f"""
+SELECT {_TEXT}, rowSeq FROM (
+  SELECT *, row_number() OVER (ORDER BY lineNo, {', '.join(f'{c} NULLS FIRST' for c in ops.TEXT_COLUMNS)}) - 1 AS rowSeq
+  FROM policy_txns)
+WHERE {' AND '.join(f'{c} IS NOT NULL' for c in ops.TEXT_COLUMNS)}
+"""
+
+ORDER_TRANSACTIONS_SQL = f"""
+WITH r AS (
+  SELECT *, {_base_sql('policyNum')} AS policyBase,
+    CASE WHEN regexp_full_match(transEffDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(transEffDate, '%Y-%m-%d') AS DATE) END AS d,
+    CASE WHEN regexp_full_match(transStamp, '[+-]?[0-9]+') THEN TRY_CAST(transStamp AS BIGINT) END AS s
+  FROM policy_txns WHERE portalId <> ''),
+k AS (
+  SELECT r1.*, CASE WHEN r1.d IS NOT NULL THEN r1.d WHEN r1.s IS NULL THEN NULL
+    ELSE (SELECT max(r2.d) FROM r r2 WHERE r2.policyBase = r1.policyBase AND r2.s <= r1.s) END AS k
+  FROM r r1 WHERE r1.policyBase <> '')
+SELECT policyBase, portalId, lineNo,
+  CAST(row_number() OVER (PARTITION BY policyBase ORDER BY k NULLS FIRST, s NULLS FIRST, lineNo, {_TIE_SQL})
+       AS INTEGER) AS ord
+FROM k
+"""

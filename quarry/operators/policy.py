@@ -29,6 +29,9 @@ TEXT_COLUMNS = (
     "cancelEffDate", "transStamp", "acctName",
 )
 POLICY_KEY = ("policyBase", "dupSeq")
+# File order is the line position; distinct rows that share one are ordered by
+# these fields, so every ordering below is total up to exact repeats.
+TIE_BREAK = ("portalId", "transType", "transStatus", "transEffDate", "transStamp", "acctName")
 
 # Reasons are output data: their spelling is kept as the migration reports them.
 REASON_MISSING_EFF = "missing effective date"
@@ -64,6 +67,11 @@ ISSUE_UNKNOWN_TYPE = "unknownType"
 # Load
 
 
+def file_order() -> list[Column]:
+    """Sort key of the file order: ``rowSeq``, then the tie-breaking fields."""
+    return [F.col("rowSeq").asc(), *[F.col(c).asc_nulls_first() for c in TIE_BREAK]]
+
+
 def id_list(id_lists: DataFrame, name: str) -> DataFrame:
     """Distinct ids of one side list: text before the first ',', untrimmed, non-empty."""
     ids = id_lists.where(F.col("listName") == name).select(P.first_field(F.col("portalId")).alias("portalId"))
@@ -215,7 +223,7 @@ def load_transactions(
 def split_duplicates(rows: DataFrame) -> DataFrame:
     """``dupSeq``: each new-business row after the first of its base, in file
     order, forms its own one-row policy; all other rows have 0."""
-    w = Window.partitionBy("policyBase").orderBy("rowSeq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("policyBase").orderBy(*file_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_nb = F.col("transType") == P.NEW_BUSINESS
     nb_count = F.sum(is_nb.cast("int")).over(w)
     dup = F.when((F.col("policyBase") != "") & is_nb, nb_count - 1).otherwise(0)
@@ -226,7 +234,7 @@ def group_policies(rows: DataFrame) -> DataFrame:
     """Per policy: ``firstTermEffDate`` (minimum effective date over the first
     row of any type and the new-business and renewal rows) and whether any
     row lacks an effective date. Rows with an empty base are not policies."""
-    w_first = Window.partitionBy(*POLICY_KEY).orderBy("rowSeq")
+    w_first = Window.partitionBy(*POLICY_KEY).orderBy(*file_order())
     w = Window.partitionBy(*POLICY_KEY)
     starts = F.col("transType").isin(P.NEW_BUSINESS, P.RENEWAL) | (F.row_number().over(w_first) == 1)
     return rows.withColumn("_start", starts).withColumns(
@@ -334,9 +342,12 @@ def order_key(scope: list) -> list[Column]:
     w = Window.partitionBy(*scope).orderBy(F.col("stampSecs").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = F.when(F.col("stampSecs").isNotNull(), F.max("sortDate").over(w))
+    # Rows without a stamp sort first in the frame but are not "stamped no
+    # later", so their dates do not count.
+    stamped_date = F.when(F.col("stampSecs").isNotNull(), F.col("sortDate"))
+    running = F.when(F.col("stampSecs").isNotNull(), F.max(stamped_date).over(w))
     k = F.coalesce(F.col("sortDate"), running)
-    return [k.asc_nulls_first(), F.col("stampSecs").asc_nulls_first(), F.col("rowSeq").asc()]
+    return [k.asc_nulls_first(), F.col("stampSecs").asc_nulls_first(), *file_order()]
 
 
 def with_order_key(df: DataFrame, scope: list, name: str) -> DataFrame:
@@ -344,7 +355,10 @@ def with_order_key(df: DataFrame, scope: list, name: str) -> DataFrame:
     w = Window.partitionBy(*scope).orderBy(F.col("stampSecs").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = F.when(F.col("stampSecs").isNotNull(), F.max("sortDate").over(w))
+    # Rows without a stamp sort first in the frame but are not "stamped no
+    # later", so their dates do not count.
+    stamped_date = F.when(F.col("stampSecs").isNotNull(), F.col("sortDate"))
+    running = F.when(F.col("stampSecs").isNotNull(), F.max(stamped_date).over(w))
     return df.withColumn(f"{name}K", F.coalesce(F.col("sortDate"), running))
 
 
@@ -352,7 +366,7 @@ def position(df: DataFrame, scope: list, name: str) -> DataFrame:
     """1-based ``name`` position within ``scope`` by the transaction order."""
     keyed = with_order_key(df, scope, name)
     w = Window.partitionBy(*scope).orderBy(
-        F.col(f"{name}K").asc_nulls_first(), F.col("stampSecs").asc_nulls_first(), F.col("rowSeq")
+        F.col(f"{name}K").asc_nulls_first(), F.col("stampSecs").asc_nulls_first(), *file_order()
     )
     return keyed.withColumn(name, F.row_number().over(w)).drop(f"{name}K")
 

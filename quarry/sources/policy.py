@@ -64,11 +64,15 @@ def write_transactions(txns: DataFrame, path: str, order: str = "lineNo") -> Non
         present = present & F.col(c).isNotNull()
         fields.append(F.when(present, _quoted(F.col(c))))
     header = txns.sparkSession.createDataFrame([(-1, ",".join(TEXT_COLUMNS))], "_k long, value string")
-    lines = txns.select(F.col(order).cast("long").alias("_k"), F.concat_ws(",", *fields).alias("value"))
+    lines = txns.select(
+        F.col(order).cast("long").alias("_k"), *TEXT_COLUMNS, F.concat_ws(",", *fields).alias("value")
+    )
+    header = header.select("_k", *[F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS], "value")
+    # Distinct rows sharing a position are written in the order of their fields.
     (
         header.unionByName(lines)
         .repartitionByRange("_k")
-        .sortWithinPartitions("_k")
+        .sortWithinPartitions("_k", *[F.col(c).asc_nulls_first() for c in TEXT_COLUMNS])
         .select("value")
         .write.mode("errorifexists")
         .text(path)
