@@ -50,13 +50,13 @@ STAMP_END = int((dt.datetime(STAMP_LAST_YEAR + 1, 1, 1, tzinfo=dt.timezone.utc)
 _DATE_SHAPE = r"^(20[0-9]{2}|[0-9]{2})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
 
 
-def _is_missing(raw: Column) -> Column:
+def is_missing_date(raw: Column) -> Column:
     """No date at all: null, empty, 'Invalid date', or not exactly three parts."""
     delim = F.when(raw.contains("-"), F.lit("-")).otherwise(F.lit("/"))
     return raw.isNull() | raw.isin("", "Invalid date") | (F.size(F.split(raw, delim, -1)) != 3)
 
 
-def _parsed(raw: Column) -> Column:
+def parsed_date(raw: Column) -> Column:
     """The calendar date of a well-shaped text, NULL for any other text."""
     y = F.regexp_extract(raw, _DATE_SHAPE, 1)
     m = F.regexp_extract(raw, _DATE_SHAPE, 3)
@@ -68,15 +68,15 @@ def _parsed(raw: Column) -> Column:
 def date_state(raw: Column) -> Column:
     """'missing', 'invalid' or 'ok' for a raw date text."""
     return (
-        F.when(_is_missing(raw), F.lit(MISSING))
-        .when(_parsed(raw).isNotNull(), F.lit(OK))
+        F.when(is_missing_date(raw), F.lit(MISSING))
+        .when(parsed_date(raw).isNotNull(), F.lit(OK))
         .otherwise(F.lit(INVALID))
     )
 
 
 def date_value(raw: Column) -> Column:
     """The cleaned date, NULL unless the text is an ok date."""
-    return F.when(~_is_missing(raw), _parsed(raw))
+    return F.when(~is_missing_date(raw), parsed_date(raw))
 
 
 def stamp_seconds(raw: Column) -> Column:

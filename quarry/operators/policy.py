@@ -138,27 +138,40 @@ def clean_values(txns: DataFrame) -> DataFrame:
     """Typed dates and stamp next to the text, plus the first invalid value.
 
     ``effDate`` is read from the (possibly overridden) text; ``origEff`` from
-    the original. ``sortDate`` is the transaction effective date.
+    the original. ``sortDate`` is the transaction effective date. Each text
+    is parsed once: first the parsed date and whether the text is missing,
+    then the value and the first invalid column from those.
     """
-    checks = [("origEffDate", F.col("origEffDate"))] + [(c, F.col(c)) for c in P.DATE_COLUMNS]
+    targets = [
+        ("origEffDate", "origEff"), ("effDate", "eff"), ("expDate", "exp"), ("transEffDate", "transEff"),
+        ("createdEffDate", "createdEff"), ("origCrEffDate", "origCrEff"), ("endorseEffDate", "endorseEff"),
+        ("cancelEffDate", "cancelEff"),
+    ]
+    parsed = txns.withColumns(
+        {
+            **{f"_p_{raw}": P.parsed_date(F.col(raw)) for raw, _ in targets},
+            **{f"_m_{raw}": P.is_missing_date(F.col(raw)) for raw, _ in targets},
+            "_secs": P.stamp_seconds(F.col("transStamp")),
+        }
+    )
+    in_range = F.col("_secs").between(P.STAMP_MIN, P.STAMP_END - 1)
+    # Checked in this order; origEffDate first as it is the untouched text.
+    checks = ["origEffDate", *P.DATE_COLUMNS]
     invalid = F.lit(None).cast("string")
-    for name, raw in reversed(checks):
-        invalid = F.when(P.date_state(raw) == P.INVALID, F.lit(name)).otherwise(invalid)
-    invalid_stamp = P.stamp_state(F.col("transStamp")) == P.INVALID
-    return txns.withColumns(
+    for name in reversed(checks):
+        bad = ~F.col(f"_m_{name}") & F.col(f"_p_{name}").isNull()
+        invalid = F.when(bad, F.lit(name)).otherwise(invalid)
+    values = {name: F.when(~F.col(f"_m_{raw}"), F.col(f"_p_{raw}")) for raw, name in targets}
+    cleaned = parsed.withColumns(
         {
-            "eff": P.date_value(F.col("effDate")),
-            "origEff": P.date_value(F.col("origEffDate")),
-            "exp": P.date_value(F.col("expDate")),
-            "transEff": P.date_value(F.col("transEffDate")),
-            "createdEff": P.date_value(F.col("createdEffDate")),
-            "origCrEff": P.date_value(F.col("origCrEffDate")),
-            "endorseEff": P.date_value(F.col("endorseEffDate")),
-            "cancelEff": P.date_value(F.col("cancelEffDate")),
-            "stampSecs": F.when(~invalid_stamp, P.stamp_seconds(F.col("transStamp"))),
-            "invalidColumn": F.when(invalid.isNotNull(), invalid).when(invalid_stamp, F.lit("transStamp")),
+            **values,
+            "stampSecs": F.when(in_range, F.col("_secs")),
+            "invalidColumn": F.when(invalid.isNotNull(), invalid).when(
+                F.coalesce(~in_range, F.lit(True)), F.lit("transStamp")
+            ),
         }
-    ).withColumns(
+    )
+    return cleaned.drop(*[c for c in cleaned.columns if c.startswith("_p_") or c.startswith("_m_")], "_secs").withColumns(
         {
             "stamp": F.timestamp_seconds(F.col("stampSecs")),
             "sortDate": F.col("transEff"),
