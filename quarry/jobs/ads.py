@@ -461,3 +461,35 @@ REPLACE_HOURS_SQL = """
 SELECT date_trunc('hour', reqTime) AS hour, coalesce(reqType, '') AS reqType, count(*) AS rows
 FROM ad_requests GROUP BY 1, 2
 """
+
+# Outer products: each array contributes positions 1..max(1, length); a
+# missing element reads as NULL, which gives the one all-NULL combination.
+_COMBINATIONS_SQL = """
+WITH u AS (SELECT reqId, adUnits, bidRequests, imps, events,
+                  unnest(generate_series(1, greatest(len(adUnits), 1))) AS ui FROM ad_requests),
+s AS (SELECT *, adUnits[ui] AS unit, unnest(generate_series(1, greatest(len(adUnits[ui].sizes), 1))) AS si FROM u),
+b AS (SELECT *, unit.sizes[si] AS size, unnest(generate_series(1, greatest(len(bidRequests), 1))) AS bi FROM s)
+SELECT *, bidRequests[bi] AS br FROM b
+"""
+
+UNNEST_REQUEST_SQL = f"""
+WITH c AS ({_COMBINATIONS_SQL}),
+i AS (SELECT *, unnest(generate_series(1, greatest(len(imps), 1))) AS ii FROM c),
+e AS (SELECT *, unnest(generate_series(1, greatest(len(events), 1))) AS ei FROM i)
+SELECT reqId, unit.id AS unitId, size.id AS sizeId, br.bidder AS bidder,
+  CASE WHEN len(imps) > 0 THEN ii - 1 END AS impNum, imps[ii].bidder AS impBidder,
+  CASE WHEN len(events) > 0 THEN ei - 1 END AS evNum, events[ei].bidder AS evBidder
+FROM e
+"""
+
+MATCH_BIDS_SQL = f"""
+WITH c AS ({_COMBINATIONS_SQL}),
+m AS (SELECT *, list_filter(br.bidUnits, lambda x: x.adUnitId = unit.id) AS bus FROM c),
+k AS (SELECT *, unnest(generate_series(1, greatest(len(bus), 1))) AS bk FROM m),
+n AS (SELECT *, bus[bk] AS bu FROM k),
+z AS (SELECT *, list_filter(bu.sizes, lambda x: x.id = size.id) AS bss FROM n),
+w AS (SELECT *, unnest(generate_series(1, greatest(len(bss), 1))) AS sk FROM z)
+SELECT reqId, unit.id AS unitId, size.id AS sizeId, br.bidder AS bidder, bu.adUnitId AS bidUnitId,
+  bss[sk].id AS bidSizeId, bss[sk].mid AS mid, bss[sk].cpm AS cpm, bss[sk].won AS won
+FROM w
+"""
