@@ -643,3 +643,13 @@ SELECT policyBase, portalId, lineNo,
        AS INTEGER) AS ord
 FROM k
 """
+
+DOCUMENT_IO_SQL = f"""
+SELECT portalId, size, status, CASE WHEN status = 'ok' THEN CAST(len(json_keys(doc)) AS INTEGER) END AS keys
+FROM (
+  SELECT portalId, doc, strlen(doc) AS size,
+    CASE WHEN strlen(doc) >= {io.MAX_DOCUMENT_BYTES} THEN 'too large'
+         WHEN NOT coalesce(json_valid(doc), false) OR json_type(doc) <> 'OBJECT' THEN 'unparsable'
+         ELSE 'ok' END AS status
+  FROM quote_docs)
+"""
