@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
-from quarry.jobs import ads
+from quarry.jobs import ads, policy
 from quarry.session import new_work_dir
 from quarry.sources import ads as sinks
 from quarry.sources import policy as policy_io
@@ -73,3 +73,21 @@ def test_stage_summary_measures_are_not_negative(spark, small_tables_dir):
     numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in ("long", "double", "integer")]
     bad = df.where(F.greatest(*[F.coalesce(F.col(c), F.lit(0)) < 0 for c in numeric]))
     assert bad.count() == 0
+
+
+def test_command_payloads_equal_brute_force_objects(spark, tables_dir):
+    import json
+
+    got = sorted(
+        (r["portalId"], r["lineNo"], json.dumps(json.loads(r["payload"]), sort_keys=True))
+        for r in policy.policy_command_payloads(spark, tables_dir).collect()
+    )
+    want = []
+    for r in spark.read.parquet(f"{tables_dir}/policy_txns.parquet").collect():
+        num = r["policyNum"]
+        base = "" if num is None or "-" not in num else num.rsplit("-", 1)[0]
+        if r["portalId"] != "" and r["transType"] == "new business" and base == "":
+            obj = {"id": r["portalId"], "lob": r["LOB"], "insuredName": r["acctName"], "migratePolicyInd": True}
+            obj = {k: v for k, v in obj.items() if v is not None}
+            want.append((r["portalId"], r["lineNo"], json.dumps(obj, sort_keys=True)))
+    assert got == sorted(want)
