@@ -95,6 +95,7 @@ def read_transactions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     raw = (
         _csv_options(spark.read)
         .option("header", False)
+        .option("nullValue", "\u0000")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema)
         .csv(path)
@@ -108,7 +109,10 @@ def read_transactions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
         "_line", F.col("_offset") + F.col("_mono") - F.col("_first")
     )
     data = placed.where(F.col("_line") > 0).withColumn("rowSeq", (F.col("_line") - 1).cast("bigint"))
-    short = F.col(CORRUPT).isNotNull()
+    # Quoted empty fields read as '' (no text reads as null), so a missing
+    # last field marks a short line even when the parser was asked for only
+    # some columns and left the corrupt-record column unset.
+    short = F.col(CORRUPT).isNotNull() | F.col(TEXT_COLUMNS[-1]).isNull()
     rows = data.where(~short).select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS], "rowSeq")
     rejects = data.where(short).select(
         "rowSeq", "portalId", F.col("_file").alias("file"), F.col(CORRUPT).alias("line"),

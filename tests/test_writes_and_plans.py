@@ -91,3 +91,8 @@ def test_command_payloads_equal_brute_force_objects(spark, tables_dir):
             obj = {k: v for k, v in obj.items() if v is not None}
             want.append((r["portalId"], r["lineNo"], json.dumps(obj, sort_keys=True)))
     assert got == sorted(want)
+
+
+def test_transaction_extract_count_equals_rows_read(spark, small_tables_dir):
+    df = policy.policy_read_transactions(spark, small_tables_dir)
+    assert df.count() == len(df.collect())
