@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import TextEncoder, tokenizer_path
+from quarry.llm.tokens import tokenizer_path, worker_encoder
 from quarry.session import stored
 
 #: Pieces of one length that are numbered together in one task.
@@ -141,7 +141,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)`` of the token ids of ``docs(doc_id, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for b in batches:
             out: list[list] = [[], [], [], [], []]
             for doc_id, ids in zip(b.column("doc_id").to_pylist(), encoder.encode(b.column("text").to_pylist())):

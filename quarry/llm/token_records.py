@@ -21,7 +21,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import TextEncoder, tokenizer_path
+from quarry.llm.tokens import tokenizer_path, worker_encoder
 from quarry.session import stored
 
 MASK_ADD = 0xA282EAD8
@@ -69,7 +69,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str | None = No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, offset = TextEncoder(path), 0
+        encoder, offset = worker_encoder(path), 0
         part, file = TaskContext.get().partitionId(), f"{folder}/{uuid4().hex}.records"
         system, name = pafs.FileSystem.from_uri(file) if ":" in file else (pafs.LocalFileSystem(), file)
         out = None

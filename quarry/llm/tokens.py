@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched
 
 #: Characters that count as white space in the tokenizer's split pattern.
 SPACE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 #: Parts that the split pattern never joins: a word with the space before it, or white space.
 PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 END = array("I", [0]).tobytes()
-CACHED_PARTS = 700_000
+#: Parts remembered, and texts split at a time; both bound the memory of a worker.
+CACHED_PARTS, TEXTS_AT_ONCE = 1_000_000, 64
 
 
 class TextEncoder:
@@ -30,16 +34,23 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text and the end mark, id 0, as unsigned little-endian 32-bit numbers."""
-        parts = [PART.findall(t or "") for t in texts]
-        new = set().union(*parts)
-        if len(self.known) + len(new) > CACHED_PARTS:
-            self.known.clear()
-        new = list(new.difference(self.known))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) + END for p in parts]
+        for some in batched(texts, TEXTS_AT_ONCE):
+            parts = [PART.findall(t or "") for t in some]
+            new = set().union(*parts)
+            if len(self.known) + len(new) > CACHED_PARTS:
+                self.known.clear()
+            new = list(new.difference(self.known))
+            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[part] = array("I", found.ids).tobytes()
+            yield from [b"".join(map(self.known.__getitem__, p)) + END for p in parts]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share what it remembers."""
+    return TextEncoder(path)
 
 
 def tokenizer_path(path: str | None = None) -> str:
