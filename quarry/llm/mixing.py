@@ -20,7 +20,7 @@ from quarry.session import stored
 #: Bisection steps answered by one pass over the source table, and the number of passes.
 STEPS, PASSES = 5, 4
 #: Documents that are ordered together in one task.
-BUCKET_DOCS = 20_000
+BUCKET_DOCS = 2000
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from quarry.llm.tokens import tokenizer_path, worker_encoder
 from quarry.session import stored
 
 #: Pieces of one length that are numbered together in one task.
-BUCKET_PIECES = 20_000
+BUCKET_PIECES = 4000
 
 Plan = list[tuple[tuple[int, ...], int]]
 

@@ -13,7 +13,7 @@ from quarry.llm.packing import pack_documents
 from quarry.llm.secret_scan import scan_secrets, span_list
 from quarry.llm.simhash import simhash_groups
 from quarry.llm.token_records import read_token_records, write_token_records
-from quarry.llm.toxicity import fit_toxicity, score_toxicity
+from quarry.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from quarry.llm.vector_search import nearest_neighbours
 from quarry.session import new_work_dir
 
@@ -31,8 +31,7 @@ def held_out() -> F.Column:
 
 def toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame):
     """Learn from the labelled rows of ``docs`` that are not held out."""
-    labels = _table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(labels.join(docs.select("doc_id", "text"), "doc_id").select("text", "toxic"))
+    return fit_toxicity(labelled_texts(docs, _table(spark, tables_dir, "labels").where(~held_out())))
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

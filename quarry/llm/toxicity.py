@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 #: Labelled texts used for learning, at most; a sample drawn by hash.
 MAX_TRAINING_DOCS = 12_000
 WORD = re.compile(r"[^\W\d_]+")
@@ -144,8 +146,17 @@ def word_scores(labelled: DataFrame) -> dict[str, float]:
     return {w: s for w, seen in found.items() if (s := odds(share[w]) - odds(base)) >= SURE * error(*seen)}
 
 
-def fit_toxicity(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
-    """Learn from at most ``max_docs`` rows of ``labelled(text, toxic)``, drawn by hash.
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> DataFrame:
+    """``(text, toxic)`` of at most ``max_docs`` rows of ``labels(doc_id, toxic)``, drawn by hash.
+
+    The sample is taken from the labels alone, so that few texts move.
+    """
+    drawn = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(max_docs)
+    return docs.select("doc_id", "text").join(stored(drawn, "drawn-labels"), "doc_id").select("text", "toxic")
+
+
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Learn from the rows of ``labelled(text, toxic)``, a sample of bounded size.
 
     Two thirds give the word scores; the rest, which these have not seen, gives the
     Gumbel fit of clean texts and the logistic curve. Null labels are left out.
@@ -153,7 +164,7 @@ def fit_toxicity(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Toxi
     """
     key = F.xxhash64("text")
     rows = labelled.where(F.col("toxic").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64(F.lit(3), "text")).limit(max_docs).withColumn("part", F.pmod(key, F.lit(3))).cache()
+    sample = stored(rows.withColumn("part", F.pmod(key, F.lit(3))), "labelled-texts")
     scores = word_scores(sample.where("part > 0"))
     draft = ToxicityModel(scores, 0.0, 1.0, 1.0, 0.0)
 
@@ -164,7 +175,6 @@ def fit_toxicity(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Toxi
             yield pa.RecordBatch.from_arrays([b.column("toxic"), pa.array(found, pa.list_(pa.float64()))], ["toxic", "segments"])
 
     held = sample.where("part = 0").select("toxic", "text").mapInArrow(scan, "toxic int, segments array<double>").toPandas()
-    sample.unpersist()
     best = np.array([max(s, default=0.0) for s in held["segments"]])
     clean = best[(held["toxic"] == 0).to_numpy() & (held["segments"].map(len) > 0).to_numpy()]
     if len(clean) < 2:
