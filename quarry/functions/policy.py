@@ -47,7 +47,7 @@ STAMP_END = int((dt.datetime(STAMP_LAST_YEAR + 1, 1, 1, tzinfo=dt.timezone.utc)
 # A year-first date: a two-digit or 20xx year, then a one- or two-digit
 # month and day, split by one delimiter used twice. Text holding '-' can only
 # match with '-', so this agrees with choosing '-' when present, else '/'.
-_DATE_SHAPE = r"^(20[0-9]{2}|[0-9]{2})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
+_DATE_SHAPE = r"^(20[0-9]{2}|[0-9]{2})([-/])([0-9]{1,2})\2([0-9]{1,2})\z"
 
 
 def is_missing_date(raw: Column) -> Column:
@@ -81,7 +81,7 @@ def date_value(raw: Column) -> Column:
 
 def stamp_seconds(raw: Column) -> Column:
     """Epoch seconds of an optionally signed decimal integer; NULL otherwise."""
-    return F.when(raw.rlike("^[+-]?[0-9]+$"), raw.try_cast("bigint"))
+    return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("bigint"))
 
 
 def stamp_state(raw: Column) -> Column:

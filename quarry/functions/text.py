@@ -31,3 +31,14 @@ def trim_spaces(text: Column) -> Column:
 def split_lines(text: Column) -> Column:
     """Split on '\\n' keeping a trailing empty line."""
     return F.split(text, "\n", -1)
+
+
+def whole_json(text: Column) -> Column:
+    """The variant of a text that is one valid JSON value and nothing more, else NULL.
+
+    The parser stops after the first value, so the text is parsed as a field of an
+    object whose next field has to follow. Repeated keys are valid; the last counts.
+    """
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"end":0}'))
+    only = F.json_object_keys(framed) == F.array(F.lit("value"), F.lit("end"))
+    return F.when(only, F.try_variant_get(F.try_parse_json(framed), "$.value", "variant"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quarry.functions.classify import browser_class, device_class, os_class
 from quarry.functions.time import hour_start
 from quarry.operators import ads as ops
-from quarry.operators.joins import broadcast_if_small
 from quarry.plans import ads as plans
 from quarry.plans import refresh
 from quarry.session import new_work_dir, use_utc
@@ -110,7 +109,7 @@ def ads_enrich_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered impressions with ad type, template and advertiser of their media."""
     imps = _requests(spark, tables_dir).select("reqId", F.posexplode("imps").alias("impNum", "imp"))
     imps = imps.select("reqId", F.col("impNum").cast("bigint").alias("impNum"), F.col("imp")["mid"].alias("mid"))
-    dim = broadcast_if_small(_media(spark, tables_dir))
+    dim = _media(spark, tables_dir)
     joined = imps.join(dim, "mid", "left")
     return joined.select(
         "reqId",
@@ -311,7 +310,7 @@ def ads_stream_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = refresh.ReportTables.under(f"{root}/tables")
     for _ in range(2):
         query = streams.start_refresh(
-            spark, table_stream(spark, tables_dir, "ad_requests"), _requests(spark, tables_dir),
+            spark, table_stream(spark, tables_dir, "ad_requests"), lambda: _requests(spark, tables_dir),
             _media(spark, tables_dir), tables, f"{root}/checkpoint",
         )
         query.awaitTermination()

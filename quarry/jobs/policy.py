@@ -88,7 +88,7 @@ def policy_normalize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_split_excluded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row with whether it is on the exclusion list."""
-    exclude = ops.id_list(_lists(spark, tables_dir), "exclude")
+    exclude = ops.id_list(_lists(spark, tables_dir), "exclude", keep_empty=True)
     return ops.mark_excluded(_txns(spark, tables_dir), exclude).select("portalId", "lineNo", "excluded")
 
 
@@ -183,8 +183,8 @@ def policy_order_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Position of each transaction within its policy base by the repeatable
     transaction order (sort date where dated, else by stamp)."""
     raw = F.col("transEffDate")
-    dated = F.when(raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
-    signed = F.when(F.col("transStamp").rlike("^[+-]?[0-9]+$"), F.col("transStamp").try_cast("bigint"))
+    dated = F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(raw, "yyyy-MM-dd"))
+    signed = F.when(F.col("transStamp").rlike(r"^[+-]?[0-9]+\z"), F.col("transStamp").try_cast("bigint"))
     rows = _policy_rows(spark, tables_dir).withColumns({"sortDate": dated, "stampSecs": signed})
     ordered = ops.order_transactions(rows, ["policyBase"])
     return ordered.select("policyBase", "portalId", "lineNo", F.col("ord").cast("int").alias("ord"))
@@ -291,7 +291,7 @@ def policy_write_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = plans.issues(m, ops.unknown_follow_ons(m.checked))
     path = new_work_dir(spark, "policy-issues")
     io.write_issues(out, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def policy_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,7 +442,7 @@ def policy_patch_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = _state(spark, tables_dir)
     docs = io.classify_documents(read_table(spark, tables_dir, "quote_docs")).where(F.col("status") == "ok")
     return plans.patch_documents(docs.select("portalId", "doc"), m.checked.unionByName(
-        m.non_policies, allowMissingColumns=True), state)
+        m.non_policies, allowMissingColumns=True), state, "lifecycleState")
 
 
 # DuckDB statements over the input tables (registered as views under their

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import policy as P
-from quarry.operators.joins import broadcast_if_small
 
 TEXT_COLUMNS = (
     "portalId", "effDate", "expDate", "policyNum", "transType", "transEffDate", "transStatus",
@@ -72,10 +71,10 @@ def file_order() -> list[Column]:
     return [F.col("rowSeq").asc(), *[F.col(c).asc_nulls_first() for c in TIE_BREAK]]
 
 
-def id_list(id_lists: DataFrame, name: str) -> DataFrame:
-    """Distinct ids of one side list: text before the first ',', untrimmed, non-empty."""
+def id_list(id_lists: DataFrame, name: str, keep_empty: bool = False) -> DataFrame:
+    """Distinct ids of one side list: text before the first ',', untrimmed; empty ones only if asked for."""
     ids = id_lists.where(F.col("listName") == name).select(P.first_field(F.col("portalId")).alias("portalId"))
-    return ids.where(F.col("portalId") != "").distinct()
+    return ids.where(F.col("portalId").isNotNull() if keep_empty else F.col("portalId") != "").distinct()
 
 
 def is_complete(df: DataFrame) -> Column:
@@ -88,12 +87,12 @@ def is_complete(df: DataFrame) -> Column:
 def filter_rows(txns: DataFrame, drop_ids: DataFrame) -> DataFrame:
     """Drop short rows, empty ids and ids on the drop list; none reach the report."""
     whole = txns.where(is_complete(txns) & (F.col("portalId") != ""))
-    return whole.join(broadcast_if_small(drop_ids), "portalId", "left_anti")
+    return whole.join(drop_ids, "portalId", "left_anti")
 
 
 def skip_processed(txns: DataFrame, history_ids: DataFrame) -> DataFrame:
     """Set aside transactions already processed by an earlier run (anti join)."""
-    return txns.join(broadcast_if_small(history_ids), "portalId", "left_anti")
+    return txns.join(history_ids, "portalId", "left_anti")
 
 
 def normalize_status(txns: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def normalize_status(txns: DataFrame) -> DataFrame:
 def mark_excluded(txns: DataFrame, exclude_ids: DataFrame) -> DataFrame:
     """Add ``excluded``: the id is on the exclusion list."""
     flags = exclude_ids.select("portalId", F.lit(True).alias("_excl"))
-    marked = txns.join(broadcast_if_small(flags), "portalId", "left")
+    marked = txns.join(flags, "portalId", "left")
     return marked.withColumn("excluded", F.coalesce(F.col("_excl"), F.lit(False))).drop("_excl")
 
 
@@ -125,7 +124,7 @@ def apply_overrides(txns: DataFrame, overrides: DataFrame) -> DataFrame:
     o = overrides.select(
         "portalId", F.col("effDate").alias("_oEff"), F.col("transStatus").alias("_oStatus")
     )
-    joined = txns.join(broadcast_if_small(o), "portalId", "left")
+    joined = txns.join(o, "portalId", "left")
     return joined.withColumns(
         {
             "effDate": F.coalesce(F.col("_oEff"), F.col("effDate")),
@@ -210,14 +209,14 @@ def load_transactions(
     apply overrides, clean dates and stamps and derive the policy base."""
     drop_ids = id_list(id_lists, "drop")
     history = id_list(id_lists, "history")
-    exclude = id_list(id_lists, "exclude")
+    exclude = id_list(id_lists, "exclude", keep_empty=True)
     kept = filter_rows(txns, drop_ids)
     whole = is_complete(txns) & (F.col("portalId") != "")
     dropped = txns.where(~whole).unionByName(
-        txns.where(whole).join(broadcast_if_small(drop_ids), "portalId", "left_semi")
+        txns.where(whole).join(drop_ids, "portalId", "left_semi")
     )
     fresh = skip_processed(kept, history)
-    skipped = kept.join(broadcast_if_small(history.select("portalId", F.lit(1).alias("_h"))), "portalId", "inner").drop("_h")
+    skipped = kept.join(history.select("portalId", F.lit(1).alias("_h")), "portalId", "inner").drop("_h")
     normal = normalize_status(fresh)
     marked = mark_excluded(normal, exclude)
     excluded = clean_values(marked.where(F.col("excluded")))

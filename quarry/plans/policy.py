@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions import policy as P
 from quarry.operators import policy as ops
-from quarry.operators.joins import broadcast_if_small
 from quarry.session import cut_lineage
 from quarry.sources.policy import CHECK_COLUMNS, REPORT_COLUMNS
 
@@ -228,7 +227,7 @@ def compare_actions(old_text: Column, new_list: Column) -> Column:
     old = F.when(old_text == "", F.array().cast("array<string>")).otherwise(F.split(old_text, ",", -1))
     new = F.coalesce(new_list, F.array().cast("array<string>"))
     every = F.forall(old, lambda a: F.array_contains(new, a))
-    return (F.size(old) == F.size(new)) & every
+    return (F.size(old) == F.size(new)) & F.coalesce(every, F.lit(False))
 
 
 def reconcile(report: DataFrame, state: DataFrame, checks: DataFrame) -> DataFrame:
@@ -333,20 +332,21 @@ def run_counts(txns: DataFrame, m: Migration) -> DataFrame:
     )
 
 
-def patch_documents(docs: DataFrame, rows: DataFrame, state: DataFrame, state_key: str = "_pls") -> DataFrame:
+def patch_documents(docs: DataFrame, rows: DataFrame, state: DataFrame, state_key: str) -> DataFrame:
     """Backfill and repair quote documents of converted transactions.
 
     ``createdDate`` comes from the stamp's date when the transaction has no
     created date; status ``bound`` becomes ``issued``; an empty or non-text
     ``brokerNumber`` is filled from the first parentheses of
     ``brokerNameAndNumber``; the latest lifecycle state is stored under
-    ``state_key``. All other keys are kept. Unparsable documents are skipped.
+    ``state_key``. Where an id repeats, its last row in file order counts. All other keys are kept. Unparsable documents are skipped.
     """
     state_json = state.select(
         "portalId",
         F.to_json(F.struct(*[F.col(c) for c in state.columns if c != "portalId"])).alias("_state"),
     )
-    tx = rows.select("portalId", "createdEff", "stamp").dropDuplicates(["portalId"])
+    last = F.max_by(F.struct("createdEff", "stamp"), F.struct("rowSeq", "createdEff", "stamp")).alias("last")
+    tx = rows.groupBy("portalId").agg(last).select("portalId", "last.*")
     j = docs.join(state_json, "portalId", "inner").join(tx, "portalId", "inner")
     m = F.expr("try_cast(try_parse_json(doc) AS MAP<STRING, VARIANT>)")
     j = j.withColumn("_m", m).where(F.col("_m").isNotNull())

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions import policy as P
+from quarry.functions.text import whole_json
+from quarry.session import allow_repeated_keys
 from quarry.operators.policy import TEXT_COLUMNS
 
 REPORT_COLUMNS = (
@@ -178,9 +180,10 @@ def write_issues(issues: DataFrame, path: str) -> None:
 def classify_documents(docs: DataFrame, id_col: str = "portalId", doc_col: str = "doc") -> DataFrame:
     """Size in UTF-8 bytes, status ('too large', 'unparsable', 'ok') and the
     number of top-level keys of each quote document."""
+    allow_repeated_keys(docs.sparkSession)
     size = F.octet_length(F.col(doc_col)).cast("bigint")
-    parsed = F.expr(f"try_parse_json({doc_col})")
-    is_obj = F.expr(f"schema_of_variant(try_parse_json({doc_col}))").startswith("OBJECT<")
+    parsed = whole_json(F.col(doc_col))
+    is_obj = F.schema_of_variant(parsed).startswith("OBJECT<")
     status = (
         F.when(size >= MAX_DOCUMENT_BYTES, F.lit("too large"))
         .when(parsed.isNull() | ~is_obj, F.lit("unparsable"))

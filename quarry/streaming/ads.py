@@ -3,14 +3,15 @@
 Ad requests stream in by arrival. Each micro-batch names the event hours it
 touches, counting only rows that arrive within the horizon (24 hours) of
 their event time; later stragglers are kept in the detail but trigger no
-rebuild. The touched hours are then recomputed from all detail that has
-arrived by the end of the batch and replaced in the stage, hourly, media
+rebuild. The touched hours are then recomputed from all detail there is
+by then and replaced in the stage, hourly, media
 and campaign tables. Replacing whole hours makes a replayed batch (after a
 failure or restart) rewrite the same rows, so the tables stay exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,25 +46,24 @@ def refresh_batch(
     )
     if not hours:
         return []
-    arrived = batch.agg(F.max("landedAt")).collect()[0][0]
-    so_far = detail.where(F.col("landedAt") <= F.lit(arrived))
-    refresh.rebuild_hours(spark, so_far, media, tables, hours)
+    refresh.rebuild_hours(spark, detail, media, tables, hours)
     return hours
 
 
 def start_refresh(
-    spark: SparkSession, arrivals: DataFrame, detail: DataFrame, media: DataFrame,
+    spark: SparkSession, arrivals: DataFrame, detail: Callable[[], DataFrame], media: DataFrame,
     tables: refresh.ReportTables, checkpoint: str, horizon_hours: int = HORIZON_HOURS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Run the refresh over the ``arrivals`` stream with ``foreachBatch``.
 
-    ``detail`` is the same table read as a batch source, so a rebuild sees
-    every row that has arrived, not only the current batch.
+    ``detail`` reads the same table as a batch source. It is called for every
+    batch, so a rebuild sees all files there are by then, in whatever order their
+    rows arrived.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, batch, detail, media, tables, horizon_hours)
+        refresh_batch(spark, batch, detail(), media, tables, horizon_hours)
 
     writer = arrivals.select("reqTime", "landedAt").writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint

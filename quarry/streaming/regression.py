@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import regression as ops
-from quarry.operators.joins import broadcast_if_small
 
 
 def verdict_stream(requests: DataFrame, tenants: DataFrame, responses: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def verdict_stream(requests: DataFrame, tenants: DataFrame, responses: DataFrame
     joined to the stream on ``key`` (a stream-static left join, so requests
     with no responses still get their error row).
     """
-    checked = ops.check_requests(requests, broadcast_if_small(tenants), responses)
+    checked = ops.check_requests(requests, tenants, responses)
     return checked.select(
         "key", "storedAt", "verdict", "message", F.col("diffs").cast("int").alias("diffs"),
     )
