@@ -105,9 +105,9 @@ def read_transactions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     tagged = raw.withColumns({"_file": F.col("_metadata.file_path"), "_mono": F.monotonically_increasing_id()})
     files = tagged.groupBy("_file").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per part file: a small table, broadcast to place every line.
+    # One row per part file, joined back to place every line.
     offsets = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    placed = tagged.join(F.broadcast(offsets), "_file").withColumn(
+    placed = tagged.join(offsets, "_file").withColumn(
         "_line", F.col("_offset") + F.col("_mono") - F.col("_first")
     )
     data = placed.where(F.col("_line") > 0).withColumn("rowSeq", (F.col("_line") - 1).cast("bigint"))
