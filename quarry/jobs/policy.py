@@ -8,15 +8,15 @@ extract, which serves as the file order (``rowSeq``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import policy as P
 from quarry.operators import policy as ops
 from quarry.plans import policy as plans
-from quarry.session import new_work_dir, use_utc
+from quarry.session import new_work_dir, stored, use_utc
 from quarry.sources import policy as io
-from quarry.sources.tables import read_table
+from quarry.sources.tables import numbered, read_table
 
 
 def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,21 +147,20 @@ def policy_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _load(spark: SparkSession, tables_dir: str) -> ops.Loaded:
+    return ops.load_transactions(_txns(spark, tables_dir), _lists(spark, tables_dir), _overrides(spark, tables_dir))
+
+
 def policy_load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load phase: every input row with where it went (processed, excluded,
-    skipped, dropped or quarantined) and its cleaned values."""
-    loaded = ops.load_transactions(_txns(spark, tables_dir), _lists(spark, tables_dir), _overrides(spark, tables_dir))
-    cols = ["portalId", "lineNo", "policyBase", "status", "eff", "transEff", "stamp"]
+    skipped or dropped), its cleaned values and the columns that could not be read."""
+    loaded = _load(spark, tables_dir)
+    cols = ["portalId", "lineNo", "policyBase", "status", "eff", "transEff", "stamp", "invalidColumns"]
+    left_out = loaded.routed.where(F.col("outcome").isin("skipped", "dropped")).select("portalId", "lineNo", "outcome")
     return (
         loaded.rows.select(*cols, F.lit("processed").alias("outcome"))
         .unionByName(loaded.excluded.select(*cols, F.lit("excluded").alias("outcome")))
-        .unionByName(loaded.quarantined.select(*cols, F.concat(F.lit("invalid "), F.col("invalidColumn")).alias("outcome")))
-        .unionByName(
-            loaded.skipped.select("portalId", "lineNo", F.lit("skipped").alias("outcome")), allowMissingColumns=True
-        )
-        .unionByName(
-            loaded.dropped.select("portalId", "lineNo", F.lit("dropped").alias("outcome")), allowMissingColumns=True
-        )
+        .unionByName(left_out, allowMissingColumns=True)
     )
 
 
@@ -191,14 +190,16 @@ def policy_order_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _migration(spark, tables_dir).checked
+    return ops.validate(_load(spark, tables_dir).rows)
+
+
+def _grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.group_policies(ops.split_duplicates(_load(spark, tables_dir).rows.where(F.col("policyBase") != "")))
 
 
 def policy_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policies with their first term date and missing-date rejection."""
-    m = _migration(spark, tables_dir)
-    grouped = ops.group_policies(ops.split_duplicates(m.loaded.rows.where(F.col("policyBase") != "")))
-    return grouped.groupBy(*ops.POLICY_KEY).agg(
+    return _grouped(spark, tables_dir).groupBy(*ops.POLICY_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("firstTermEffDate").alias("firstTermEffDate"),
         F.max("missingEff").alias("missingEffDate"),
@@ -207,9 +208,7 @@ def policy_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_backdate_new_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New business rows with their effective date before and after back-dating."""
-    m = _migration(spark, tables_dir)
-    grouped = ops.group_policies(ops.split_duplicates(m.loaded.rows.where(F.col("policyBase") != "")))
-    moved = ops.backdate_new_business(grouped.withColumn("origEffParsed", F.col("eff")))
+    moved = ops.backdate_new_business(_grouped(spark, tables_dir).withColumn("origEffParsed", F.col("eff")))
     return moved.where(F.col("transType") == P.NEW_BUSINESS).select(
         *ops.POLICY_KEY, "portalId", "lineNo", F.col("origEffParsed").alias("effDate"),
         F.col("eff").alias("termEffDate"), "firstTermEffDate",
@@ -274,7 +273,13 @@ def policy_status_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_term_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per policy verdict, plus the soft-deleted rows with their issue codes."""
-    c = _checked(spark, tables_dir)
+    c = stored(
+        _checked(spark, tables_dir).select(
+            *ops.POLICY_KEY, "portalId", "softDeleted", "issueCode", "parseReason", "policyReason", "parseIssue",
+            "policyIssue", "nTerms",
+        ),
+        "policy-verdicts",
+    )
     verdicts = ops.term_verdicts(c).select(
         *ops.POLICY_KEY, F.lit(None).cast("string").alias("portalId"), "reason", "issueCode", "convertible"
     )
@@ -296,8 +301,7 @@ def policy_write_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of one migration run."""
-    txns = _txns(spark, tables_dir)
-    return plans.run_counts(txns, _migration(spark, tables_dir))
+    return plans.run_counts(_load(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- commands
@@ -339,7 +343,7 @@ def policy_link_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_lifecycle_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The command outbox of every convertible policy and standalone quote."""
-    out = plans.outbox(_migration(spark, tables_dir))
+    out = plans.outbox(_migration(spark, tables_dir), _state(spark, tables_dir))
     return out.select(*ops.POLICY_KEY, "seq", "portalId", "command", F.col("cmdStatus").alias("status"),
                       "parentPortalId", "payload")
 
@@ -393,8 +397,7 @@ def policy_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report in its deterministic order, with the 1-based position."""
     m = _migration(spark, tables_dir)
     report = plans.migration_report(m, _state(spark, tables_dir))
-    w = Window.orderBy(*[F.col(f"reportKey.{f}").asc_nulls_first() for f in plans.KEY_FIELDS])
-    return report.withColumn("line", F.row_number().over(w)).select("line", *io.REPORT_COLUMNS)
+    return numbered(plans.order_report(report), "line").select("line", *io.REPORT_COLUMNS)
 
 
 def policy_migration_report(spark: SparkSession, tables_dir: str) -> DataFrame:

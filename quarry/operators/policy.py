@@ -41,6 +41,13 @@ REASON_INCOMPLETE_NEXT = "incomplete term preceeds new term"
 REASON_DUP_CANCEL = "duplicate cancel"
 REASON_CANCELLED_TERM = "cancelled term"
 REASON_UNKNOWN = "???"
+REASON_INVALID = {
+    "effDate": "invalid effective date",
+    "transEffDate": "invalid transaction date",
+    "endorseEffDate": "invalid endorsement date",
+    "cancelEffDate": "invalid cancellation date",
+    "transStamp": "invalid timestamp",
+}
 
 # Issue codes: one output per code for rejected and adjusted transactions.
 ISSUE_MISSING_EFF = "missEffDate"
@@ -58,7 +65,6 @@ ISSUE_CANCELLED_TERM = "cancelledTerm"
 ISSUE_STATUS = "invStatus"
 ISSUE_INVALID_DATE = "invalidDate"
 ISSUE_INVALID_STAMP = "invalidStamp"
-ISSUE_SHORT_ROW = "shortRow"
 ISSUE_UNKNOWN_TYPE = "unknownType"
 
 
@@ -113,12 +119,6 @@ def mark_excluded(txns: DataFrame, exclude_ids: DataFrame) -> DataFrame:
     return marked.withColumn("excluded", F.coalesce(F.col("_excl"), F.lit(False))).drop("_excl")
 
 
-def split_excluded(txns: DataFrame, exclude_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, excluded): excluded rows skip processing but still reach the report."""
-    marked = mark_excluded(txns, exclude_ids)
-    return marked.where(~F.col("excluded")), marked.where(F.col("excluded"))
-
-
 def apply_overrides(txns: DataFrame, overrides: DataFrame) -> DataFrame:
     """Replace the effective date text and status where the override names the id."""
     o = overrides.select(
@@ -134,12 +134,12 @@ def apply_overrides(txns: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def clean_values(txns: DataFrame) -> DataFrame:
-    """Typed dates and stamp next to the text, plus the first invalid value.
+    """Typed dates and stamp next to the text, plus ``invalidColumns``.
 
     ``effDate`` is read from the (possibly overridden) text; ``origEff`` from
     the original. ``sortDate`` is the transaction effective date. Each text
-    is parsed once: first the parsed date and whether the text is missing,
-    then the value and the first invalid column from those.
+    is parsed once. A value that cannot be read is null, and its column is named
+    in ``invalidColumns``; the row stays.
     """
     targets = [
         ("origEffDate", "origEff"), ("effDate", "eff"), ("expDate", "exp"), ("transEffDate", "transEff"),
@@ -153,29 +153,16 @@ def clean_values(txns: DataFrame) -> DataFrame:
             "_secs": P.stamp_seconds(F.col("transStamp")),
         }
     )
-    in_range = F.col("_secs").between(P.STAMP_MIN, P.STAMP_END - 1)
-    # Checked in this order; origEffDate first as it is the untouched text.
-    checks = ["origEffDate", *P.DATE_COLUMNS]
-    invalid = F.lit(None).cast("string")
-    for name in reversed(checks):
-        bad = ~F.col(f"_m_{name}") & F.col(f"_p_{name}").isNull()
-        invalid = F.when(bad, F.lit(name)).otherwise(invalid)
-    values = {name: F.when(~F.col(f"_m_{raw}"), F.col(f"_p_{raw}")) for raw, name in targets}
-    cleaned = parsed.withColumns(
-        {
-            **values,
-            "stampSecs": F.when(in_range, F.col("_secs")),
-            "invalidColumn": F.when(invalid.isNotNull(), invalid).when(
-                F.coalesce(~in_range, F.lit(True)), F.lit("transStamp")
-            ),
-        }
-    )
-    return cleaned.drop(*[c for c in cleaned.columns if c.startswith("_p_") or c.startswith("_m_")], "_secs").withColumns(
-        {
-            "stamp": F.timestamp_seconds(F.col("stampSecs")),
-            "sortDate": F.col("transEff"),
-            "policyBase": P.policy_base(F.col("policyNum")),
-        }
+    in_range = F.coalesce(F.col("_secs").between(P.STAMP_MIN, P.STAMP_END - 1), F.lit(False))
+    invalid = [F.when(~F.col(f"_m_{raw}") & F.col(f"_p_{raw}").isNull(), F.lit(raw)) for raw, _ in targets]
+    return parsed.select(
+        *txns.columns,
+        *[F.when(~F.col(f"_m_{raw}"), F.col(f"_p_{raw}")).alias(name) for raw, name in targets],
+        F.when(in_range, F.col("_secs")).alias("stampSecs"),
+        F.when(in_range, F.timestamp_seconds("_secs")).alias("stamp"),
+        F.when(~F.col("_m_transEffDate"), F.col("_p_transEffDate")).alias("sortDate"),
+        P.policy_base(F.col("policyNum")).alias("policyBase"),
+        F.array_compact(F.array(*invalid, F.when(~in_range, F.lit("transStamp")))).alias("invalidColumns"),
     )
 
 
@@ -193,39 +180,67 @@ def sort_date_fallback(txns: DataFrame) -> DataFrame:
 
 @dataclass
 class Loaded:
-    """Outcome of the load phase; every input row lands in exactly one frame."""
+    """Outcome of the load phase; every input row lands in exactly one of the last four frames."""
 
+    routed: DataFrame  # all input rows with their ``outcome``
     rows: DataFrame  # transactions to process
     excluded: DataFrame  # set aside, reported as excluded
     skipped: DataFrame  # already processed by an earlier run
     dropped: DataFrame  # short rows, empty ids, drop list
-    quarantined: DataFrame  # invalid date or stamp, with ``invalidColumn``
+
+
+def route_rows(txns: DataFrame, id_lists: DataFrame) -> DataFrame:
+    """``outcome`` of every row: dropped, skipped, excluded or processed, in that order of
+    precedence, after one join with the ids of all side lists."""
+    ids = id_lists.where(F.col("listName").isin("drop", "history", "exclude")).select(
+        P.first_field(F.col("portalId")).alias("portalId"), "listName"
+    )
+    listed = ids.where("portalId != ''").groupBy("portalId").agg(F.collect_set("listName").alias("_lists"))
+    on = lambda name: F.coalesce(F.array_contains("_lists", name), F.lit(False))
+    whole = is_complete(txns) & (F.col("portalId") != "")
+    outcome = (
+        F.when(~whole | on("drop"), F.lit("dropped"))
+        .when(on("history"), F.lit("skipped"))
+        .when(on("exclude"), F.lit("excluded"))
+        .otherwise(F.lit("processed"))
+    )
+    return txns.join(listed, "portalId", "left").withColumn("outcome", outcome).drop("_lists")
 
 
 def load_transactions(
-    txns: DataFrame, id_lists: DataFrame, overrides: DataFrame, fallback_sort_date: bool = False
+    txns: DataFrame, id_lists: DataFrame, overrides: DataFrame, fallback_sort_date: bool = False, strict: bool = False
 ) -> Loaded:
     """Filter, skip processed ids, normalise status, set aside exclusions,
-    apply overrides, clean dates and stamps and derive the policy base."""
-    drop_ids = id_list(id_lists, "drop")
-    history = id_list(id_lists, "history")
-    exclude = id_list(id_lists, "exclude", keep_empty=True)
-    kept = filter_rows(txns, drop_ids)
-    whole = is_complete(txns) & (F.col("portalId") != "")
-    dropped = txns.where(~whole).unionByName(
-        txns.where(whole).join(drop_ids, "portalId", "left_semi")
-    )
-    fresh = skip_processed(kept, history)
-    skipped = kept.join(history.select("portalId", F.lit(1).alias("_h")), "portalId", "inner").drop("_h")
-    normal = normalize_status(fresh)
-    marked = mark_excluded(normal, exclude)
-    excluded = clean_values(marked.where(F.col("excluded")))
-    active = clean_values(apply_overrides(marked.where(~F.col("excluded")), overrides))
+    apply overrides, clean dates and stamps and derive the policy base.
+
+    ``rejectReason`` names an unreadable value that the policy rules depend on.
+    With ``strict``, the first row with any unreadable value ends the run instead.
+    """
+    routed = route_rows(txns, id_lists)
+    part = lambda outcome: routed.where(F.col("outcome") == outcome).drop("outcome")
+    rows = clean_values(apply_overrides(normalize_status(part("processed")), overrides))
+    used = ["effDate", "transEffDate", "transStamp"]
     if fallback_sort_date:
-        active = sort_date_fallback(active)
-    good = active.where(F.col("invalidColumn").isNull())
-    bad = active.where(F.col("invalidColumn").isNotNull())
-    return Loaded(rows=good, excluded=excluded, skipped=skipped, dropped=dropped, quarantined=bad)
+        rows = sort_date_fallback(rows)
+        used += ["endorseEffDate", "cancelEffDate"]
+    if strict:
+        message = F.concat(F.lit("invalid "), F.array_join("invalidColumns", ", "), F.lit(" in line "), F.col("rowSeq"))
+        rows = rows.where(F.when(F.size("invalidColumns") > 0, F.raise_error(message).cast("boolean")).otherwise(True))
+    reasons = [F.when(F.array_contains("invalidColumns", c), F.lit(REASON_INVALID[c])) for c in used]
+    return Loaded(
+        routed=routed,
+        rows=rows.withColumn("rejectReason", F.coalesce(*reasons)),
+        excluded=clean_values(normalize_status(part("excluded"))),
+        skipped=part("skipped"),
+        dropped=part("dropped"),
+    )
+
+
+def value_issues() -> Column:
+    """Issue codes of a row's unreadable values: one for dates, one for the stamp."""
+    stamp = F.array_contains("invalidColumns", "transStamp")
+    dates = F.size("invalidColumns") > stamp.cast("int")
+    return F.array_compact(F.array(F.when(dates, F.lit(ISSUE_INVALID_DATE)), F.when(stamp, F.lit(ISSUE_INVALID_STAMP))))
 
 
 # --------------------------------------------------------------------------
@@ -329,19 +344,26 @@ def assign_terms(rows: DataFrame) -> DataFrame:
 
 def build_terms(grouped: DataFrame) -> DataFrame:
     """Back-date new business, fold quote-only renewal terms, order terms and
-    assign follow-ons; ``parseReason`` rejects a policy with a missing
-    effective date or a follow-on before every term."""
+    assign follow-ons; ``parseReason`` rejects a policy with an unreadable value
+    that its rules need, a missing effective date or a follow-on before every term."""
     termed = (
         grouped.transform(backdate_new_business)
         .transform(merge_quote_terms)
         .transform(order_terms)
         .transform(assign_terms)
     )
-    no_start = F.max((F.col("isFollowOn") & F.col("termIdx").isNull()).cast("int")).over(
-        Window.partitionBy(*POLICY_KEY)
-    ) == 1
-    reason = F.when(F.col("missingEff"), F.lit(REASON_MISSING_EFF)).when(no_start, F.lit(REASON_NO_START))
-    code = F.when(F.col("missingEff"), F.lit(ISSUE_MISSING_EFF)).when(no_start, F.lit(ISSUE_NO_START))
+    pw = Window.partitionBy(*POLICY_KEY)
+    no_start = F.max((F.col("isFollowOn") & F.col("termIdx").isNull()).cast("int")).over(pw) == 1
+    unreadable = F.min("rejectReason").over(pw)
+    reason = F.coalesce(
+        unreadable, F.when(F.col("missingEff"), F.lit(REASON_MISSING_EFF)).when(no_start, F.lit(REASON_NO_START))
+    )
+    code = (
+        F.when(unreadable == REASON_INVALID["transStamp"], F.lit(ISSUE_INVALID_STAMP))
+        .when(unreadable.isNotNull(), F.lit(ISSUE_INVALID_DATE))
+        .when(F.col("missingEff"), F.lit(ISSUE_MISSING_EFF))
+        .when(no_start, F.lit(ISSUE_NO_START))
+    )
     return termed.withColumns({"parseReason": reason, "parseIssue": code})
 
 
@@ -349,19 +371,6 @@ def build_terms(grouped: DataFrame) -> DataFrame:
 # Order
 
 
-def order_key(scope: list) -> list[Column]:
-    """Sort key within ``scope``: (k nulls first, stamp nulls first, rowSeq)."""
-    w = Window.partitionBy(*scope).orderBy(F.col("stampSecs").asc_nulls_first()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    # Rows without a stamp sort first in the frame but are not "stamped no
-    # later", so their dates do not count.
-    stamped_date = F.when(F.col("stampSecs").isNotNull(), F.col("sortDate"))
-    running = F.when(F.col("stampSecs").isNotNull(), F.max(stamped_date).over(w))
-    k = F.coalesce(F.col("sortDate"), running)
-    return [k.asc_nulls_first(), F.col("stampSecs").asc_nulls_first(), *file_order()]
-
-
 def with_order_key(df: DataFrame, scope: list, name: str) -> DataFrame:
     """Add the key's first part as ``<name>K`` so it can be reused in windows."""
     w = Window.partitionBy(*scope).orderBy(F.col("stampSecs").asc_nulls_first()).rangeBetween(
@@ -536,6 +545,7 @@ def term_verdicts(checked: DataFrame) -> DataFrame:
         F.max(F.coalesce(F.col("parseIssue"), F.col("policyIssue"))).alias("issueCode"),
         F.count(F.lit(1)).alias("rows"),
         F.max("nTerms").alias("terms"),
+        F.max("parseReason").isNull().alias("parsed"),
     ).withColumn("convertible", F.col("reason").isNull())
 
 
@@ -599,7 +609,8 @@ def quote_commands(quotes: DataFrame) -> DataFrame:
 
 def link_parent(checked: DataFrame) -> DataFrame:
     """Parent of each follow-on: its term's new business, else the term's
-    issued renewal, else the latest-stamped renewal (first in order on ties)."""
+    issued renewal, else the latest-stamped renewal (first in order on ties).
+    ``previousLead`` is the same transaction of the term before."""
     is_ren = F.col("transType") == P.RENEWAL
     tw = _term_w()
     nb = F.max(F.when(F.col("transType") == P.NEW_BUSINESS, F.col("portalId"))).over(tw)
@@ -610,9 +621,14 @@ def link_parent(checked: DataFrame) -> DataFrame:
         F.col("portalId"),
         F.when(is_ren, F.struct((-F.col("stampSecs")).alias("s"), F.col("pos").alias("p"))),
     ).over(tw)
-    return checked.withColumn(
-        "parentPortalId", F.when(F.col("isFollowOn"), F.coalesce(nb, issued_ren, latest_ren))
-    )
+    before = Window.partitionBy(*POLICY_KEY).orderBy("termIdx").rangeBetween(Window.unboundedPreceding, -1)
+    led = checked.withColumn("_lead", F.coalesce(nb, issued_ren, latest_ren))
+    return led.withColumns(
+        {
+            "parentPortalId": F.when(F.col("isFollowOn"), F.col("_lead")),
+            "previousLead": F.max_by("_lead", "termIdx").over(before),
+        }
+    ).drop("_lead")
 
 
 def lifecycle_commands(checked: DataFrame) -> DataFrame:
@@ -630,7 +646,12 @@ def lifecycle_commands(checked: DataFrame) -> DataFrame:
     st = F.col("finalStatus")
     tw = _term_w()
     first_issued = F.min(F.when(is_ren & (st == P.ISSUED), F.col("pos"))).over(tw)
-    conv = conv.withColumn("_bind", is_ren & (F.col("pos") == first_issued))
+    conv = conv.withColumns(
+        {
+            "_bind": is_ren & (F.col("pos") == first_issued),
+            "_firstRenewal": F.min_by("portalId", F.when(is_ren, F.col("pos"))).over(tw),
+        }
+    )
     bound = [_cmd("MARK", 3, "Bound"), _cmd("MARK", 3, "Completed")]
     renewal_cmds = F.array(
         F.when(F.col("pos") == 1, _cmd("RENEW", 1)).otherwise(_cmd("COPY", 1)),
@@ -670,14 +691,21 @@ def lifecycle_commands(checked: DataFrame) -> DataFrame:
         F.col("k"),
     ]
     w = Window.partitionBy(*POLICY_KEY).orderBy(*order)
+    command = F.col("c")["command"]
+    source = (
+        F.when(command == "RENEW", F.col("previousLead"))
+        .when(command == "COPY", F.col("_firstRenewal"))
+        .when(command.isin("ENDORSE", "CANCEL"), F.col("parentPortalId"))
+    )
     return out.withColumns(
         {
             "seq": (F.row_number().over(w) - 1).cast("int"),
-            "command": F.col("c")["command"],
+            "command": command,
             "cmdStatus": F.col("c")["status"],
-            "noTermNumber": (F.col("c")["command"] == "RENEW") & F.col("convertedPolicy") & (F.col("termIdx") == 0),
+            "noTermNumber": (command == "RENEW") & F.col("convertedPolicy") & (F.col("termIdx") == 0),
+            "valuesFrom": F.coalesce(source, F.col("portalId")),
         }
-    ).drop("c", "k", "_bind")
+    ).drop("c", "k", "_bind", "_firstRenewal")
 
 
 def unknown_follow_ons(checked: DataFrame) -> DataFrame:
@@ -695,6 +723,7 @@ def command_payload(commands: DataFrame) -> Column:
 
     Values the lifecycle service assigns (risk, term and quote numbers) are
     taken from ``riskId``, ``termNumber`` and ``quoteNumber`` when present.
+    Commands that open a quote (RENEW, ENDORSE, CANCEL) send an empty quote number.
     """
     cmd = F.col("command")
     is_new = cmd == "NEW"
@@ -709,7 +738,8 @@ def command_payload(commands: DataFrame) -> Column:
         F.when(is_new | no_term, F.col("LOB")).alias("lob"),
         F.when(is_new, F.col("acctName")).alias("insuredName"),
         F.when(~is_new & ~no_term, col("riskId")).alias("riskId"),
-        F.when(~is_new & ~no_term, col("quoteNumber")).alias("quoteNumber"),
+        F.when(~is_new & ~no_term, F.when(cmd.isin("RENEW", "ENDORSE", "CANCEL"), F.lit("")).otherwise(col("quoteNumber")))
+        .alias("quoteNumber"),
         F.when(no_term, t).alias("convertedPolicyInd"),
         F.when(is_new | no_term, t).alias("migratePolicyInd"),
         F.when(cmd == "MARK", F.col("cmdStatus")).alias("transactionStatus"),

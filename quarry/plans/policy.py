@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import policy as P
 from quarry.operators import policy as ops
-from quarry.session import cut_lineage
+from quarry.session import stored
 from quarry.sources.policy import CHECK_COLUMNS, REPORT_COLUMNS
 
 
@@ -37,28 +37,32 @@ def standalone_quotes(rows: DataFrame) -> DataFrame:
 
 
 def run_migration(txns: DataFrame, id_lists: DataFrame, overrides: DataFrame, fallback_sort_date: bool = False) -> Migration:
-    """Load, group, build terms and validate. ``txns`` carries ``rowSeq``."""
+    """Load, group, build terms and validate. ``txns`` carries ``rowSeq``.
+
+    Several outputs read the validated rows, so these are written once to the shared
+    folder. For a single output, ``ops.validate`` on the loaded rows does without.
+    """
     loaded = ops.load_transactions(txns, id_lists, overrides, fallback_sort_date)
-    # Loaded rows feed policies, quotes and the report; validated rows feed
-    # commands, issues and the report. Each is written once to the shared
-    # checkpoint folder so later stages read it instead of recomputing, and a
-    # lost executor costs no more than the stage it was running.
-    rows = cut_lineage(loaded.rows)
-    checked = cut_lineage(ops.validate(rows))
-    non_policies = rows.where(F.col("policyBase") == "").withColumn("dupSeq", F.lit(0))
-    return Migration(loaded, checked, standalone_quotes(rows), non_policies)
+    checked = stored(ops.validate(loaded.rows), "policy-checked")
+    non_policies = loaded.rows.where(F.col("policyBase") == "").withColumn("dupSeq", F.lit(0))
+    return Migration(loaded, checked, standalone_quotes(loaded.rows), non_policies)
 
 
-def outbox(m: Migration) -> DataFrame:
+def outbox(m: Migration, state: DataFrame) -> DataFrame:
     """All planned commands: standalone quotes first, then convertible
-    policies; ``seq`` orders commands within one quote or policy."""
+    policies; ``seq`` orders commands within one quote or policy. Risk, term and quote
+    numbers come from ``state``, the latest recorded state per transaction; where
+    nothing is recorded yet, the payload leaves them out."""
     quote_cmds = ops.quote_commands(m.quotes).withColumns(
-        {"dupSeq": F.lit(0), "noTermNumber": F.lit(False), "parentPortalId": F.lit(None).cast("string")}
+        {"dupSeq": F.lit(0), "noTermNumber": F.lit(False), "parentPortalId": F.lit(None).cast("string"),
+         "valuesFrom": F.col("portalId")}
     )
     policy_cmds = ops.lifecycle_commands(m.checked)
     cols = ["policyBase", "dupSeq", "portalId", "seq", "command", "cmdStatus", "parentPortalId",
-            "noTermNumber", "LOB", "acctName", "transEff"]
+            "noTermNumber", "LOB", "acctName", "transEff", "valuesFrom"]
     both = quote_cmds.select(*cols).unionByName(policy_cmds.select(*cols))
+    known = state.select(F.col("portalId").alias("valuesFrom"), "riskId", "termNumber", "quoteNumber")
+    both = both.join(known, "valuesFrom", "left")
     return both.withColumn("payload", ops.command_payload(both))
 
 
@@ -171,9 +175,11 @@ KEY_FIELDS = ("part", "noNumber", "policyNum", "eff", "k", "stamp", "rowSeq")
 def keyed_report(m: Migration, state: DataFrame) -> DataFrame:
     """Formatted report rows of processed transactions with their sort key:
     policy number (empty first), corrected effective date, then transaction
-    order within that (sort date where dated, else by stamp)."""
+    order within that (sort date where dated, else by stamp). Rows without a
+    policy number have no common order to keep, so each sorts by its own date."""
     rows = conversion_status(report_rows(m), state)
-    w = Window.partitionBy("policyNum", "eff").orderBy(F.col("stampSecs").asc_nulls_first()).rangeBetween(
+    alone = F.when(F.col("policyNum") == "", F.col("rowSeq"))
+    w = Window.partitionBy("policyNum", "eff", alone).orderBy(F.col("stampSecs").asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     k = F.coalesce(F.col("sortDate"), F.when(F.col("stampSecs").isNotNull(), F.max("sortDate").over(w)))
@@ -289,47 +295,36 @@ def reconcile(report: DataFrame, state: DataFrame, checks: DataFrame) -> DataFra
 def issues(m: Migration, unknown_types: DataFrame | None = None) -> DataFrame:
     """Rejected and adjusted rows with their issue code: policy rejections
     (every row of a policy rejected while building terms, the detecting row
-    of a validation failure), soft deletes, and quarantined rows."""
+    of a validation failure), soft deletes, and rows with unreadable values."""
     cols = ["portalId", "rowSeq", "LOB", "acctId", "policyNum", "transType", "status"]
-    chk = m.checked
-    rejected = chk.where(F.col("parseIssue").isNotNull()).select(*cols, F.col("parseIssue").alias("issueCode"))
-    failed = chk.where(F.col("parseIssue").isNull() & F.col("reportsFailure")).select(
-        *cols, F.col("policyIssue").alias("issueCode")
+    failed = F.when(F.col("parseIssue").isNull() & F.col("reportsFailure"), F.col("policyIssue"))
+    soft = F.when(F.col("softDeleted"), F.col("issueCode"))
+    found = F.array_union(F.array_compact(F.array(F.col("parseIssue"), failed, soft)), ops.value_issues())
+    out = m.checked.select(*cols, F.explode(found).alias("issueCode")).unionByName(
+        m.non_policies.select(*cols, F.explode(ops.value_issues()).alias("issueCode"))
     )
-    soft = chk.where(F.col("softDeleted")).select(*cols, F.col("issueCode"))
-    bad = m.loaded.quarantined.select(
-        *cols,
-        F.when(F.col("invalidColumn") == "transStamp", F.lit(ops.ISSUE_INVALID_STAMP))
-        .otherwise(F.lit(ops.ISSUE_INVALID_DATE)).alias("issueCode"),
-    )
-    out = rejected.unionByName(failed).unionByName(soft).unionByName(bad)
     if unknown_types is not None:
         out = out.unionByName(unknown_types.select(*cols, F.lit(ops.ISSUE_UNKNOWN_TYPE).alias("issueCode")))
     return out
 
 
-def run_counts(txns: DataFrame, m: Migration) -> DataFrame:
-    """One row of counts for the run."""
-    verdicts = ops.term_verdicts(m.checked)
-    policy_counts = verdicts.agg(
-        F.count(F.lit(1)).alias("policyGroups"),
-        F.count_if(~F.col("reason").isin(ops.REASON_MISSING_EFF) | F.col("reason").isNull()).alias("_p"),
-        F.count_if(F.col("convertible")).alias("convertiblePolicies"),
-    )
-    parsed = m.checked.where(F.col("parseReason").isNull()).select(*ops.POLICY_KEY).distinct().agg(
-        F.count(F.lit(1)).alias("parsedPolicies")
+def run_counts(loaded: ops.Loaded) -> DataFrame:
+    """One row of counts for the run, from one pass over all rows and one over the policies."""
+    quote = (P.policy_base(F.col("policyNum")) == "") & (F.col("transType") == P.NEW_BUSINESS)
+    done = F.col("outcome") == "processed"
+    rows = loaded.routed.agg(
+        F.count("*").alias("inputRows"),
+        F.count_if(done).alias("loadedRows"),
+        *[F.count_if(F.col("outcome") == o).alias(f"{o}Rows") for o in ("skipped", "dropped", "excluded")],
+        F.count_if(done & quote).alias("standaloneQuotes"),
     )
-    loaded = m.loaded.rows.agg(F.count(F.lit(1)).alias("loadedRows"))
-    skipped = m.loaded.skipped.agg(F.count(F.lit(1)).alias("skippedRows"))
-    dropped = m.loaded.dropped.agg(F.count(F.lit(1)).alias("droppedRows"))
-    excluded = m.loaded.excluded.agg(F.count(F.lit(1)).alias("excludedRows"))
-    quarantined = m.loaded.quarantined.agg(F.count(F.lit(1)).alias("quarantinedRows"))
-    quotes = m.quotes.agg(F.count(F.lit(1)).alias("standaloneQuotes"))
-    inputs = txns.agg(F.count(F.lit(1)).alias("inputRows"))
-    return (
-        inputs.crossJoin(loaded).crossJoin(skipped).crossJoin(dropped).crossJoin(excluded)
-        .crossJoin(quarantined).crossJoin(policy_counts.drop("_p")).crossJoin(parsed).crossJoin(quotes)
+    policies = ops.term_verdicts(ops.validate(loaded.rows)).agg(
+        F.count("*").alias("policyGroups"),
+        F.count_if("parsed").alias("parsedPolicies"),
+        F.count_if("convertible").alias("convertiblePolicies"),
     )
+    both = rows.unionByName(policies, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in both.columns])
 
 
 def patch_documents(docs: DataFrame, rows: DataFrame, state: DataFrame, state_key: str) -> DataFrame:

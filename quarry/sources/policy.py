@@ -129,18 +129,6 @@ def read_history(id_lists: DataFrame) -> DataFrame:
     return ids.where(F.col("portalId") != "").distinct()
 
 
-def read_history_file(spark: SparkSession, path: str) -> DataFrame:
-    """History as a text file: first comma field of each non-empty line; a
-    missing file is an empty set."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(conf).exists(p):
-        return spark.createDataFrame([], "portalId string")
-    lines = spark.read.text(path).where(F.length("value") > 0)
-    return lines.select(P.first_field(F.col("value")).alias("portalId")).distinct()
-
-
 def read_previous(report: DataFrame) -> DataFrame:
     """Checks from an earlier report: for each non-empty id its latest line
     (greatest ``lineNo``) with the ten fields the reconciliation compares."""
@@ -198,16 +186,6 @@ def classify_documents(docs: DataFrame, id_col: str = "portalId", doc_col: str =
     ).withColumn("keys", F.when(F.col("status") == "ok", keys).cast("int"))
 
 
-def read_document_files(spark: SparkSession, path: str) -> DataFrame:
-    """Quote documents stored one per file as ``<id>.json`` under ``path``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-    return files.select(
-        F.regexp_extract(F.col("path"), r"([^/]+)\.json$", 1).alias("portalId"),
-        F.col("content").cast("string").alias("doc"),
-        F.col("length").alias("fileBytes"),
-    )
-
-
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write ``(portalId, doc)`` rows to a new location as Parquet."""
     docs.select("portalId", "doc").write.mode("errorifexists").parquet(path)
