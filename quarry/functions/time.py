@@ -12,7 +12,3 @@ def hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding ``ts`` (a time exactly on the hour starts it)."""
     secs = F.unix_seconds(ts)
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(SECONDS_PER_HOUR)))
-
-
-def plus_hours(ts: Column, hours: int) -> Column:
-    return ts + F.make_interval(hours=F.lit(hours))

@@ -154,7 +154,8 @@ def ads_hour_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ads_backfill_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours to rebuild at 2026-04-01 10:30 UTC: the latest complete hour plus
     any of the 23 before it with no UDM requests."""
-    coverage = refresh.hour_coverage(_requests(spark, tables_dir), "UDM")
+    recent = refresh.within_lookback(_requests(spark, tables_dir), BACKFILL_NOW)
+    coverage = refresh.hour_coverage(recent, "UDM")
     return refresh.backfill_hours(spark, coverage, BACKFILL_NOW, 24)
 
 

@@ -337,22 +337,12 @@ def size_bid_totals(df: DataFrame) -> DataFrame:
     )
 
 
-# Columns kept by the de-duplication. Offsets are part of the list (so fan-out
-# copies from different impressions or events survive); cpm, won, the size id
-# and the request's own unit id are not.
-FACT_COLUMNS = (
-    "reqId", "hour", "reqType", "prodType", "prebidSiteId", "prebidSiteName", "juiceType",
-    "sid", "advName", "impMid", "impNum", "evMid", "evNum", "bidMid", "adUnit", "adType",
-    "refReqCode", "refNotifyCode", "ctry", "state", "dma", "domain", "device", "browser",
-    "os", "clientVersion", "utmCampaign", "utmMedium", "utmSource", "utmTerm", "utmContent",
-    "subId", "edgeStyle", "radPercent", "auctions", "took", "timedOut", "auSzReqs",
-    "auSzBids", "auSzBidAmt", "auSzWins", "auSzWonAmt", "paidImps", "clicks", "defImps",
-    "sessions", "rev", "pubRev", "eRev", "ePubRev",
-)
-
-
 def fact_projection(df: DataFrame) -> DataFrame:
-    """Project windowed rows onto the de-duplication list with final names."""
+    """Project windowed rows onto the columns that de-duplication compares.
+
+    Offsets are among them, so fan-out copies from different impressions or events
+    survive; cpm, won, the size id and the request's own unit id are not.
+    """
     return df.select(
         "reqId", "hour", "reqType", "prodType", "prebidSiteId", "prebidSiteName", "juiceType",
         "sid", "advName",
