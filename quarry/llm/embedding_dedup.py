@@ -4,7 +4,7 @@ Each half of a vector has a codebook of its own; the pairs of codes form a grid
 cells much finer than either codebook. From its own cell, a vector visits others in
 the order of how likely they hold a neighbour at the similarity asked for, until the
 chance of having missed one is small enough. All vectors met there are compared
-exactly.
+exactly. Equal vectors are searched once and counted as often as they occur.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ TARGET_RECALL = 0.995
 #: Nearest codes of each half that are combined, which bounds the cells visited to its square.
 NEAR_CODES = 10
 BLOCK_ROWS = 4000
+#: 128 bits that name a vector, so that equal ones are found without moving them again.
+KEY = ["key1", "key2"]
 
 
 def fit_codebook(rows: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
@@ -73,7 +75,10 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     ``comparable``) link with nothing. Rows repeated in the input stay repeated, and an
     id counts as one vector. Other columns are ignored.
     """
-    points = stored(comparable(vectors), "vectors")
+    keys = (F.xxhash64("vector").alias("key1"), F.xxhash64(F.lit(1), "vector").alias("key2"))
+    everyone = stored(comparable(vectors).select("id", "vector", *keys), "vectors")
+    groups = everyone.groupBy(KEY).agg(F.min("id").alias("id"), F.any_value("vector").alias("vector"), F.count("*").alias("copies"))
+    points = stored(groups, "distinct-vectors")
     sample = points.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
     if sample.empty:
@@ -101,35 +106,41 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
             # Of two cells only one is visited from the other, as a pair needs to meet once.
             seen = (np.cumsum(chance, axis=1) - chance < TARGET_RECALL) & (cell <= cell[:, :1])
             who, at = np.nonzero(seen)
-            columns = [b.column("id").take(pa.array(who)), pa.array(cell[who, at]), pa.array(at == 0), b.column("vector").take(pa.array(who))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "cell", "home", "vector"])
+            own = [b.column(c).take(pa.array(who)) for c in ("id", "copies", "vector")]
+            yield pa.RecordBatch.from_arrays([pa.array(cell[who, at]), pa.array(at == 0), *own], ["cell", "home", "id", "copies", "vector"])
 
-    met = points.mapInArrow(visits, f"id long, cell long, home boolean, vector {points.schema['vector'].dataType.simpleString()}")
+    kind = points.schema["vector"].dataType.simpleString()
+    met = points.select("id", "copies", "vector").mapInArrow(visits, f"cell long, home boolean, id long, copies long, vector {kind}")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         resident = group["resident"].to_numpy()
         rows, ids, home = unit(matrix(group["vector"])), group["id"].to_numpy(), group["home"].to_numpy()
         r, v = np.flatnonzero(resident), np.flatnonzero(~resident)
-        links = np.zeros(len(ids), np.int64)
+        copies, links = group["copies"].to_numpy(float), np.zeros(len(ids))
         a, b = [], []
         for at in range(0, len(r), 512):
             part = r[at : at + 512]
             near = (rows[part] @ rows[v].T >= min_cosine) & (ids[part][:, None] != ids[v][None, :])
-            links[part] += near.sum(1)
+            links[part] += near @ copies[v]
             # Vectors at home here are residents as well and are counted as such.
-            links[v] += np.where(home[v], 0, near.sum(0))
+            links[v] += np.where(home[v], 0, copies[part] @ near)
             x, y = np.nonzero(near)
             a.append(part[x])
             b.append(v[y])
         names, number = np.unique(ids, return_inverse=True)
         root = names[local_roots(len(names), number[np.concatenate(a)], number[np.concatenate(b)])][number]
-        out = pd.DataFrame({"id": ids, "links": links, "root": root})
+        out = pd.DataFrame({"id": ids, "links": links.astype(np.int64), "root": root})
         return out[(out["links"] > 0) | (out["id"] != out["root"])]
 
-    groups = paired_blocks(met.where("home"), met, BLOCK_ROWS).groupBy(GROUP)
-    found = stored(groups.applyInPandas(compare, "id long, links long, root long"), "vector-links")
+    cells = paired_blocks(met.where("home"), met, BLOCK_ROWS).groupBy(GROUP)
+    found = stored(cells.applyInPandas(compare, "id long, links long, root long"), "vector-links")
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
-    out = ids.join(counts, F.col("vec_id") == F.col("id"), "left").join(roots, F.col("vec_id") == F.col("node"), "left")
-    out = out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
+    counts = found.groupBy(F.col("id").alias("linked")).agg(F.sum("links").alias("links"))
+    known = points.join(counts, F.col("id") == F.col("linked"), "left").join(roots, F.col("id") == F.col("node"), "left")
+    known = known.select(
+        *KEY, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("root", "id").alias("root")
+    )
+    known = everyone.select("id", *KEY).join(known, KEY)
+    out = ids.join(known, F.col("vec_id") == F.col("id"), "left")
+    out = out.select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
