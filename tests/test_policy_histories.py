@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import policy as ops
 from quarry.plans import policy as plans
+from quarry.sources.policy import CHECK_COLUMNS
+from quarry.sources.tables import numbered
 
 TYPES = {"N": "new business", "R": "renewal", "E": "endorsement", "C": "cancellation"}
 
@@ -166,3 +168,30 @@ def test_counts_of_a_run(migration):
     assert counts["inputRows"] == counts["loadedRows"] == migration.loaded.rows.count()
     assert (counts["policyGroups"], counts["standaloneQuotes"]) == (len(HISTORIES) + 2, 1)
     assert counts["convertiblePolicies"] == len(HISTORIES) + 2 - rejected
+
+
+def test_strict_load_stops_at_an_unreadable_value(spark, migration):
+    txns = migration.loaded.routed.drop("outcome")
+    lists = spark.createDataFrame([], "portalId string, listName string")
+    overrides = spark.createDataFrame([], "portalId string, effDate string, transStatus string")
+    with pytest.raises(Exception, match="invalid .* in line"):
+        ops.load_transactions(txns, lists, overrides, strict=True).rows.collect()
+    good = txns.where("portalId LIKE '0.%'")
+    assert ops.load_transactions(good, lists, overrides, strict=True).rows.count() == 3
+
+
+def test_reconciliation_names_each_changed_field(spark, migration, state):
+    report = plans.migration_report(migration, state)
+    same = report.where("portalId IN ('0.0', '0.1', '1.0')").select("portalId", *CHECK_COLUMNS)
+    assert plans.reconcile(report, state, same).count() == 0
+    term = F.when(F.col("portalId") == "0.0", "t9").otherwise(F.col("termNumber"))
+    reason = F.when(F.col("portalId") == "1.0", "old reason").otherwise(F.col("failReason"))
+    earlier = same.withColumns({"termNumber": term, "failReason": reason})
+    got = {tuple(r) for r in plans.reconcile(report, state, earlier).collect()}
+    assert got == {("0.0", 0, "termNumber", "t9", "t1"), ("1.0", 0, "fail reason", "old reason", "???")}
+
+
+def test_numbers_follow_the_order_over_many_tasks(spark):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("x"))
+    got = numbered(rows.repartition(7).orderBy("x"), "line")
+    assert got.where("line != x + 1").isEmpty() and got.count() == 5000
