@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.classify import browser_class, device_class, os_class
 from quarry.functions.time import hour_start
 from quarry.operators import ads as ops
+from quarry.operators import bidders
 from quarry.plans import ads as plans
 from quarry.plans import refresh
 from quarry.session import new_work_dir, use_utc
@@ -28,6 +29,10 @@ REPLACE_START = "2026-03-10 00:00:00"
 REPLACE_END = "2026-03-11 00:00:00"
 EMPTY_HOUR = "2026-04-02 00:00:00"
 LOCAL_ZONE = "America/Los_Angeles"
+REBUILD_STAMP = "2026033116"
+REBUILD_HOUR = "2026-03-31 23:00:00"
+REBUILD_TYPE = "UDM"
+FIRST_BUILD = "2026-03-31 23:00:20"
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,6 +323,28 @@ def ads_stream_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_stage(spark)
 
 
+def ads_rebuild_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct requests per hour and type as first counted at 23:00:20 on 2026-03-31, with the
+    UDM row of the local hour 16:00 counted again, twice, after more requests had landed."""
+    detail = _requests(spark, tables_dir)
+    first = refresh.requests_per_hour(detail.where(F.col("landedAt") < F.lit(FIRST_BUILD).cast("timestamp")))
+    path = new_work_dir(spark, "rebuilt-hour")
+    sinks.write_hourly(first, path)
+    for _ in range(2):
+        refresh.rebuild_request_counts(spark, detail, path, REBUILD_STAMP, LOCAL_ZONE, REBUILD_TYPE)
+    return sinks.read_summary(spark, path, first.schema)
+
+
+def ads_bidder_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bidders compared per day by requests, time-outs, response time, bids and wins."""
+    return bidders.scorecard(_requests(spark, tables_dir))
+
+
+def ads_unclaimed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered revenue per day and bidder that the hourly reports lose."""
+    return bidders.unclaimed_revenue(_requests(spark, tables_dir))
+
+
 # DuckDB statements over the input tables (registered as views under their
 # names, session time zone UTC) stating what some of these jobs return; the
 # tests compare the jobs with them.
@@ -493,3 +520,40 @@ SELECT reqId, unit.id AS unitId, size.id AS sizeId, br.bidder AS bidder, bu.adUn
   bss[sk].id AS bidSizeId, bss[sk].mid AS mid, bss[sk].cpm AS cpm, bss[sk].won AS won
 FROM w
 """
+
+REBUILD_HOUR_SQL = f"""
+WITH r AS (SELECT date_trunc('hour', reqTime) AS hour, coalesce(reqType, '') AS reqType, reqId, landedAt FROM ad_requests),
+c AS (SELECT *, hour = TIMESTAMPTZ '{REBUILD_HOUR}+00' AND reqType = '{REBUILD_TYPE}' AS chosen FROM r)
+SELECT hour, reqType, count(DISTINCT reqId) AS requests FROM c
+WHERE chosen OR landedAt < TIMESTAMPTZ '{FIRST_BUILD}+00' GROUP BY 1, 2
+"""
+
+BIDDER_SCORECARD_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ad_requests),
+b AS (SELECT CAST(reqTime AS DATE) AS day, unnest(bidRequests) AS b,
+        CASE WHEN meta.radPercent = 0 THEN 0 ELSE 100 / coalesce(meta.radPercent, 100) END AS w FROM d),
+s AS (SELECT day, w, b.bidder AS bidder, b.took AS took, b.timedOut AS timedOut,
+        flatten(list_transform(coalesce(b.bidUnits, []), lambda u: coalesce(u.sizes, []))) AS sizes
+      FROM b WHERE b.bidder NOT IN ('', 'N/A')),
+f AS (SELECT *, list_filter(sizes, lambda z: z.won) AS won FROM s)
+SELECT day, bidder, CAST(round(sum(w)) AS BIGINT) AS asked,
+  CAST(round(coalesce(sum(w) FILTER (WHERE timedOut IS NOT NULL), 0)) AS BIGINT) AS timeOuts,
+  CAST(round(sum(w * len(list_filter(sizes, lambda z: z.cpm > 0)))) AS BIGINT) AS bids,
+  CAST(round(sum(w * len(won))) AS BIGINT) AS wins,
+  sum(w * coalesce(list_sum(list_transform(sizes, lambda z: z.cpm)), 0)) AS bidAmt,
+  sum(w * coalesce(list_sum(list_transform(won, lambda z: z.cpm)), 0)) AS wonAmt,
+  list_sort(list(took) FILTER (WHERE took IS NOT NULL))[(count(took) * 95 + 99) // 100] AS p95Took
+FROM f GROUP BY day, bidder
+"""
+
+UNCLAIMED_REVENUE_SQL = """
+WITH d AS (SELECT row_number() OVER () AS n, * FROM (SELECT DISTINCT * FROM ad_requests)),
+i AS (SELECT n, CAST(reqTime AS DATE) AS day, unnest(list_concat(coalesce(imps, []), coalesce(events, []))) AS item FROM d),
+b AS (SELECT n, adUnits, unnest(bidRequests) AS b FROM d),
+u AS (SELECT n, b, unnest(CASE WHEN len(adUnits) > 0 THEN adUnits ELSE [NULL] END) AS unit FROM b),
+c AS (SELECT DISTINCT n, b.bidder AS bidder FROM u
+      WHERE b.bidder <> '' AND NOT coalesce(list_contains(list_transform(b.bidUnits, lambda x: x.adUnitId), unit.id), false))
+SELECT day, coalesce(item.bidder, '') AS bidder, count(*) AS items, sum(coalesce(item.rev, 0)) AS rev,
+  count(*) FILTER (WHERE c.n IS NULL) AS lostItems, coalesce(sum(item.rev) FILTER (WHERE c.n IS NULL), 0) AS lostRev
+FROM i LEFT JOIN c ON c.n = i.n AND c.bidder = i.item.bidder GROUP BY 1, 2
+"""

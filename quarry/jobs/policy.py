@@ -448,6 +448,26 @@ def policy_patch_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         m.non_policies, allowMissingColumns=True), state, "lifecycleState")
 
 
+def policy_strict_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line at which a strict load stops: the first that is short or has an invalid date or stamp."""
+    return ops.first_bad_line(_txns(spark, tables_dir), _lists(spark, tables_dir)).withColumnRenamed("rowSeq", "lineNo")
+
+
+def policy_completion_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls still needed to complete issued transactions after a stopped run. Transactions
+    without recorded numbers are written to a new folder."""
+    calls, unnumbered = ops.completion_calls(_txns(spark, tables_dir), _state(spark, tables_dir))
+    unnumbered.write.parquet(new_work_dir(spark, "unnumbered-transactions"))
+    eff = F.coalesce(F.date_format("transEff", "yyyy-MM-dd"), F.lit("0001-01-01"))
+    return calls.select("portalId", eff.alias("effDate"), "seq", F.col("cmdStatus").alias("status"), "payload")
+
+
+def policy_verify_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issued transactions that the lifecycle service lacks, mistypes or has not completed, and
+    transactions that only the service knows."""
+    return ops.migration_problems(_txns(spark, tables_dir), _state(spark, tables_dir))
+
+
 # DuckDB statements over the input tables (registered as views under their
 # names, session time zone UTC) stating what some of these jobs return; the
 # tests compare the jobs with them.
@@ -656,3 +676,51 @@ FROM (
          ELSE 'ok' END AS status
   FROM quote_docs)
 """
+
+_BAD_VALUE_SQL = "\n".join(
+    f"WHEN ({state}) = 'invalid' THEN {{'column': '{c}', 'raw': {c}}}"
+    for c, state in [(c, _date_state_sql(c)) for c in P.DATE_COLUMNS]
+    + [("transStamp", f"CASE WHEN ({_stamp_secs_sql('transStamp')}) IS NULL THEN 'invalid' END")]
+)
+
+STRICT_LOAD_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT *, {' OR '.join(f'{c} IS NULL' for c in ops.TEXT_COLUMNS)} AS short FROM policy_txns),
+b AS (
+  SELECT *, CASE WHEN short THEN NULL {_BAD_VALUE_SQL} END AS bad FROM t
+  WHERE short OR (portalId <> '' AND portalId NOT IN ({_ids_sql('history')} AND portalId IS NOT NULL)
+                  AND portalId NOT IN ({_ids_sql('drop')} AND portalId IS NOT NULL)))
+SELECT lineNo, portalId, bad.column AS column, bad.raw AS raw FROM b
+WHERE (short OR bad IS NOT NULL) AND lineNo = (SELECT min(lineNo) FROM b WHERE short OR bad IS NOT NULL)
+"""
+
+COMPLETION_CALLS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT portalId, coalesce(strftime({_date_value_sql('transEffDate')}, '%Y-%m-%d'), '0001-01-01') AS effDate
+  FROM policy_txns WHERE transStatus IN ('issued', 'bound') AND portalId <> ''),
+c AS (
+  SELECT t.*, s.riskId, s.termNumber, coalesce(s.quoteNumber, '') AS quoteNumber, k.seq, k.status
+  FROM t JOIN ({LATEST_STATE_SQL}) s USING (portalId)
+  JOIN (VALUES (0, 'Rated'), (1, 'Bound'), (2, 'Completed')) k(seq, status)
+    ON k.seq > CASE s.transactionStatus WHEN 'Rated' THEN 0 WHEN 'Bound' THEN 1 WHEN 'Completed' THEN 2 ELSE -1 END
+  WHERE s.riskId <> '' AND s.termNumber <> '')
+SELECT portalId, effDate, seq, status, CAST(CASE WHEN status = 'Completed' THEN
+    json_object('id', portalId, 'riskId', riskId, 'quoteNumber', quoteNumber, 'transactionStatus', status,
+                'termNumber', termNumber, 'transactionEffectiveDate', effDate)
+  ELSE json_object('id', portalId, 'riskId', riskId, 'quoteNumber', quoteNumber, 'transactionStatus', status,
+                   'termNumber', termNumber) END AS VARCHAR) AS payload
+FROM c
+"""
+
+VERIFY_MIGRATION_SQL = f"""
+WITH s AS (SELECT * FROM ({LATEST_STATE_SQL}) WHERE portalId <> ''),
+i AS (SELECT portalId, lower(transType) AS type FROM policy_txns WHERE transStatus IN ('issued', 'bound') AND portalId <> '')
+SELECT portalId, 'unknown' AS problem FROM s WHERE NOT EXISTS (SELECT 1 FROM policy_txns t WHERE t.portalId = s.portalId)
+UNION ALL
+SELECT * FROM (
+  SELECT i.portalId, CASE WHEN s.portalId IS NULL THEN 'missing'
+      WHEN NOT EXISTS (SELECT 1 FROM i j WHERE j.portalId = i.portalId AND j.type = lower(s.transactionType)) THEN 'wrong type'
+      WHEN s.transactionStatus IS DISTINCT FROM 'Completed' THEN 'not completed' END AS problem
+  FROM (SELECT DISTINCT portalId FROM i) i LEFT JOIN s USING (portalId))
+WHERE problem IS NOT NULL
+"""

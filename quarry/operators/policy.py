@@ -207,6 +207,26 @@ def route_rows(txns: DataFrame, id_lists: DataFrame) -> DataFrame:
     return txns.join(listed, "portalId", "left").withColumn("outcome", outcome).drop("_lists")
 
 
+def first_bad_line(txns: DataFrame, id_lists: DataFrame) -> DataFrame:
+    """The first line, by ``rowSeq``, that is short or has an invalid date or stamp; else no row.
+
+    ``column`` and ``raw`` give its first invalid value and are null for a short line. Whole lines
+    without an id, or with one on the history or drop list, are not looked at. Distinct bad lines
+    that share the position all appear.
+    """
+    states = {c: P.date_state(F.col(c)) for c in P.DATE_COLUMNS} | {"transStamp": P.stamp_state(F.col("transStamp"))}
+    found = F.coalesce(
+        *[F.when(s == P.INVALID, F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"))) for c, s in states.items()]
+    )
+    short = ~is_complete(txns)
+    bad = txns.withColumn("_short", short).withColumn("_bad", F.when(~F.col("_short"), found))
+    bad = bad.where(F.col("_short") | (F.col("_bad").isNotNull() & (F.col("portalId") != "")))
+    listed = id_lists.where(F.col("listName").isin("history", "drop")).select(P.first_field(F.col("portalId")).alias("_id"))
+    bad = bad.join(listed.distinct(), ~F.col("_short") & (F.col("portalId") == F.col("_id")), "left_anti")
+    first = bad.agg(F.min("rowSeq").alias("rowSeq"))
+    return bad.join(first, "rowSeq", "left_semi").distinct().select("rowSeq", "portalId", "_bad.column", "_bad.raw")
+
+
 def load_transactions(
     txns: DataFrame, id_lists: DataFrame, overrides: DataFrame, fallback_sort_date: bool = False, strict: bool = False
 ) -> Loaded:
@@ -214,8 +234,14 @@ def load_transactions(
     apply overrides, clean dates and stamps and derive the policy base.
 
     ``rejectReason`` names an unreadable value that the policy rules depend on.
-    With ``strict``, the first row with any unreadable value ends the run instead.
+    With ``strict``, a short line or unreadable value ends the run here, before anything is
+    written; the error names the first one.
     """
+    if strict:
+        bad = first_bad_line(txns, id_lists).first()
+        if bad is not None:
+            what = f"invalid {bad['column']} {bad['raw']!r}" if bad["column"] else "missing fields"
+            raise ValueError(f"{what} in line {bad['rowSeq']}, transaction {bad['portalId']!r}")
     routed = route_rows(txns, id_lists)
     part = lambda outcome: routed.where(F.col("outcome") == outcome).drop("outcome")
     rows = clean_values(apply_overrides(normalize_status(part("processed")), overrides))
@@ -223,9 +249,6 @@ def load_transactions(
     if fallback_sort_date:
         rows = sort_date_fallback(rows)
         used += ["endorseEffDate", "cancelEffDate"]
-    if strict:
-        message = F.concat(F.lit("invalid "), F.array_join("invalidColumns", ", "), F.lit(" in line "), F.col("rowSeq"))
-        rows = rows.where(F.when(F.size("invalidColumns") > 0, F.raise_error(message).cast("boolean")).otherwise(True))
     reasons = [F.when(F.array_contains("invalidColumns", c), F.lit(REASON_INVALID[c])) for c in used]
     return Loaded(
         routed=routed,
@@ -799,3 +822,55 @@ def latest_state(responses: DataFrame) -> DataFrame:
         *[F.col("item")[f].alias(f) for f in STATE_FIELDS[1:]],
         view_flag(F.col("item")).alias("policyView"),
     )
+
+
+def was_issued() -> Column:
+    """The extract's own status says that the transaction took effect."""
+    return F.coalesce(F.col("transStatus").isin(P.ISSUED, P.BOUND), F.lit(False))
+
+
+#: Statuses an issued transaction is taken through, in order.
+COMPLETION_STATUSES = ("Rated", "Bound", "Completed")
+
+
+def completion_calls(txns: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Calls that still take issued transactions to ``Completed``, and the transactions without numbers.
+
+    ``state`` is the latest recorded state. A call needs its risk and term number, so transactions
+    lacking one are returned apart. The rest get one call per status after the recorded one.
+    """
+    issued = txns.where(was_issued() & (F.col("portalId") != ""))
+    issued = issued.select("portalId", P.date_value(F.col("transEffDate")).alias("transEff")).distinct()
+    known = issued.join(state.select("portalId", "riskId", "termNumber", "quoteNumber", "transactionStatus"), "portalId", "left")
+    numbered = F.coalesce((F.col("riskId") != "") & (F.col("termNumber") != ""), F.lit(False))
+    done = F.coalesce(F.array_position(F.lit(list(COMPLETION_STATUSES)), F.col("transactionStatus")), F.lit(0))
+    steps = F.array(*[F.struct(F.lit(i).alias("seq"), F.lit(s).alias("cmdStatus")) for i, s in enumerate(COMPLETION_STATUSES)])
+    calls = known.where(numbered).select(
+        "portalId", "transEff", "riskId", "termNumber", F.coalesce("quoteNumber", F.lit("")).alias("quoteNumber"),
+        F.lit("MARK").alias("command"), F.lit(None).cast("string").alias("LOB"), F.lit(None).cast("string").alias("acctName"),
+        F.inline(F.filter(steps, lambda step: step["seq"] >= done)),
+    )
+    return calls.withColumn("payload", command_payload(calls)), known.where(~numbered).select("portalId", "transEff")
+
+
+def migration_problems(txns: DataFrame, state: DataFrame) -> DataFrame:
+    """Transactions on which the extract and the latest recorded state disagree, with the first problem.
+
+    ``unknown``: recorded, but not in the extract. For issued ones: ``missing`` (nothing recorded),
+    ``wrong type``, ``not completed``.
+    """
+    extract = txns.where(F.col("portalId") != "").groupBy("portalId").agg(
+        F.max(was_issued()).alias("issued"),
+        F.collect_set(F.when(was_issued(), F.lower("transType"))).alias("types"),
+    )
+    recorded = state.where(F.col("portalId") != "").select(
+        "portalId", F.lower("transactionType").alias("type"), "transactionStatus", F.lit(True).alias("recorded")
+    )
+    problem = F.when(F.col("issued").isNull(), F.lit("unknown")).when(
+        F.col("issued"),
+        F.when(F.col("recorded").isNull(), F.lit("missing"))
+        .when(~F.coalesce(F.array_contains("types", F.col("type")), F.lit(False)), F.lit("wrong type"))
+        .when(~F.col("transactionStatus").eqNullSafe("Completed"), F.lit("not completed")),
+    )
+    both = extract.join(recorded, "portalId", "full").select("portalId", problem.alias("problem"))
+    return both.where(F.col("problem").isNotNull())
