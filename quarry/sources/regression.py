@@ -1,29 +1,10 @@
-"""Regression sources and sinks."""
+"""Regression sinks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def read_request_files(spark: SparkSession, path: str) -> DataFrame:
-    """Stored request objects, one JSON document per file, as ``(key, body)``.
-
-    The key is the file's path relative to ``path``.
-    """
-    root = path.rstrip("/") + "/"
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + root.replace(".", r"\."), "").alias("key"),
-        F.col("value").alias("body"),
-    )
+from pyspark.sql import DataFrame
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Rejected request objects with their reason, as Parquet."""
     rejects.write.mode("errorifexists").parquet(path)
-
-
-def write_report(report: DataFrame, path: str) -> None:
-    """The verdict table, one row per request, as Parquet."""
-    report.write.mode("errorifexists").parquet(path)

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import regression as ops
+from quarry.session import stored
 
 
-def verdict_stream(requests: DataFrame, tenants: DataFrame, responses: DataFrame) -> DataFrame:
+def verdict_stream(requests: DataFrame, tenants: DataFrame, bodies: DataFrame) -> DataFrame:
     """Streaming verdict rows ``(key, storedAt, verdict, message, diffs)``.
 
-    The per-key response bodies are aggregated once from the static table and
-    joined to the stream on ``key`` (a stream-static left join, so requests
-    with no responses still get their error row).
+    ``bodies`` holds the recorded responses, one row per key. It is joined to the stream
+    on ``key`` (a stream-static left join, so requests with no responses still get
+    their error row).
     """
-    checked = ops.check_requests(requests, tenants, responses)
+    checked = ops.check_requests(requests, tenants, bodies)
     return checked.select(
         "key", "storedAt", "verdict", "message", F.col("diffs").cast("int").alias("diffs"),
     )
@@ -37,10 +38,12 @@ def start_verdicts(
     """Start the check, appending verdict rows to the Parquet table ``sink``.
 
     With ``available_now`` the query processes what has arrived and stops,
-    the shape of a scheduled run; otherwise it keeps running.
+    the shape of a scheduled run; otherwise it keeps running. Responses are brought to one row
+    per key and stored before the stream starts, so no batch groups them again.
     """
+    bodies = stored(ops.side_bodies(responses).select("key", "baseline", "candidate"), "response-bodies")
     writer = (
-        verdict_stream(requests, tenants, responses)
+        verdict_stream(requests, tenants, bodies)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

@@ -174,8 +174,9 @@ def test_strict_load_stops_at_an_unreadable_value(spark, migration):
     txns = migration.loaded.routed.drop("outcome")
     lists = spark.createDataFrame([], "portalId string, listName string")
     overrides = spark.createDataFrame([], "portalId string, effDate string, transStatus string")
-    with pytest.raises(Exception, match="invalid .* in line"):
-        ops.load_transactions(txns, lists, overrides, strict=True).rows.collect()
+    first = ops.first_bad_line(txns, lists).first()
+    with pytest.raises(ValueError, match=f"invalid {first['column']} .* in line {first['rowSeq']},"):
+        ops.load_transactions(txns, lists, overrides, strict=True)
     good = txns.where("portalId LIKE '0.%'")
     assert ops.load_transactions(good, lists, overrides, strict=True).rows.count() == 3
 
