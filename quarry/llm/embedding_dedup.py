@@ -29,8 +29,8 @@ SAMPLE = 20_000
 CELL_ROWS, MAX_CODES = 200, 256
 #: Chance that a neighbour just similar enough lies in a visited cell.
 TARGET_RECALL = 0.995
-#: Nearest codes of each half that are combined, which bounds the cells visited to its square.
-NEAR_CODES = 10
+#: Cells weighed at a time, which bounds the memory of a task.
+GRID_CELLS = 200_000
 BLOCK_ROWS = 4000
 #: 128 bits that name a vector, so that equal ones are found without moving them again.
 KEY = ["key1", "key2"]
@@ -66,6 +66,33 @@ def code_chances(rows: np.ndarray, centres: np.ndarray, spread: float) -> np.nda
     return chance / chance.sum(1, keepdims=True)
 
 
+def likely_cells(p: np.ndarray, q: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and the cells each visits, most likely first, until their chances add up to ``TARGET_RECALL``.
+
+    ``p`` and ``q`` are the chances of the codes of both halves. Codes are left out only
+    at the end of a row's order, where all of them together cannot keep it from the target.
+    """
+    width, spare = q.shape[1], (1 - TARGET_RECALL) / 20
+    orders = [np.argsort(-x, axis=1, kind="stable") for x in (p, q)]
+    sorted_chances = [np.take_along_axis(x, o, 1) for x, o in zip((p, q), orders)]
+    needed = [np.minimum((np.cumsum(x, axis=1) < 1 - spare).sum(1) + 1, x.shape[1]) for x in sorted_chances]
+    by_size = np.argsort(needed[0] * needed[1], kind="stable")
+    start = 0
+    while start < len(p):
+        # Rows that need grids of similar size go together.
+        sizes = np.maximum.accumulate(needed[0][by_size[start:]]) * np.maximum.accumulate(needed[1][by_size[start:]])
+        take = max(1, int((sizes * np.arange(1, len(sizes) + 1) <= GRID_CELLS).sum()))
+        rows = by_size[start : start + take]
+        start += take
+        m, n = (int(x[rows].max()) for x in needed)
+        cell = (orders[0][rows, :m, None] * width + orders[1][rows, None, :n]).reshape(take, -1)
+        chance = (sorted_chances[0][rows, :m, None] * sorted_chances[1][rows, None, :n]).reshape(take, -1)
+        order = np.argsort(-chance, axis=1, kind="stable")
+        chance = np.take_along_axis(chance, order, 1)
+        who, at = np.nonzero(np.cumsum(chance, axis=1) - chance < TARGET_RECALL)
+        yield rows[who], cell[who, order[who, at]]
+
+
 def duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors(vec_id, embedding)``.
 
@@ -93,21 +120,14 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = unit(matrix(b.column("vector").to_pandas()))
-            near = []
-            for part, centres in zip((rows[:, :half], rows[:, half:]), books):
-                chance = code_chances(part, centres, spread)
-                order = np.argsort(-chance, axis=1, kind="stable")[:, :NEAR_CODES]
-                near.append((order, np.take_along_axis(chance, order, 1)))
-            (i, p), (j, q) = near
-            cell = (i[:, :, None] * width + j[:, None, :]).reshape(len(rows), -1)
-            chance = (p[:, :, None] * q[:, None, :]).reshape(len(rows), -1)
-            order = np.argsort(-chance, axis=1, kind="stable")
-            cell, chance = np.take_along_axis(cell, order, 1), np.take_along_axis(chance, order, 1)
-            # Of two cells only one is visited from the other, as a pair needs to meet once.
-            seen = (np.cumsum(chance, axis=1) - chance < TARGET_RECALL) & (cell <= cell[:, :1])
-            who, at = np.nonzero(seen)
-            own = [b.column(c).take(pa.array(who)) for c in ("id", "copies", "vector")]
-            yield pa.RecordBatch.from_arrays([pa.array(cell[who, at]), pa.array(at == 0), *own], ["cell", "home", "id", "copies", "vector"])
+            p, q = (code_chances(part, centres, spread) for part, centres in zip((rows[:, :half], rows[:, half:]), books))
+            homes = p.argmax(1) * width + q.argmax(1)
+            for who, cell in likely_cells(p, q):
+                # Of two cells only one is visited from the other, as a pair needs to meet once.
+                lower = cell <= homes[who]
+                who, cell = who[lower], cell[lower]
+                own = [b.column(c).take(pa.array(who)) for c in ("id", "copies", "vector")]
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(cell == homes[who]), *own], ["cell", "home", "id", "copies", "vector"])
 
     kind = points.schema["vector"].dataType.simpleString()
     met = points.select("id", "copies", "vector").mapInArrow(visits, f"cell long, home boolean, id long, copies long, vector {kind}")

@@ -169,3 +169,12 @@ def test_toxicity_of_odd_rows(spark):
         got = toxicity.score_toxicity(docs, toxicity.fit_toxicity(rows)).collect()
         assert len(got) == 5 and all(0 <= r["score"] <= 1 for r in got)
         assert all(r["score"] < 0.5 for r in got if r["doc_id"] in (1, 2))
+
+
+def test_links_are_found_across_many_codes(spark, monkeypatch):
+    # One vector a cell gives 20 codes in each half, all close to each vector of this made-up tight group.
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 1)
+    generator = np.random.default_rng(5)
+    rows = np.ones(64) + generator.normal(scale=0.2, size=(400, 64))
+    got = embedding_dedup.duplicate_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>"))
+    assert got.agg(F.sum("n_links")).first()[0] >= 0.99 * 400 * 399
