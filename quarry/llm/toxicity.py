@@ -64,10 +64,8 @@ class ToxicityModel:
             cache[w] = self.word_score(w)
         if all(cache[w] <= 0 for w in distinct):
             return []
-        size, new = math.log(max(len(words), 2)), distinct
-        # A word counts once a text: repeating it says nothing new.
-        scores = [-DRIFT if w not in new else new.discard(w) or cache[w] for w in words]
-        return [(a, b, s - size) for a, b, s in maximal_segments(scores)]
+        size = math.log(max(len(words), 2))
+        return [(a, b, s - size) for a, b, s in distinct_segments(words, cache)]
 
     def evidence(self, segments: list[tuple[int, int, float]]) -> tuple[float, list[tuple[int, int, float]]]:
         """Sum of the surprise in nats of the significant segments, and these as (first word, end, surprise)."""
@@ -110,6 +108,37 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     return [(a, b, right - left) for a, b, left, right in open_segments]
 
 
+def distinct_segments(words: list[str], scores: dict[str, float]) -> list[tuple[int, int, float]]:
+    """Maximal segments in which each word counts once, as repeating it there says nothing new.
+
+    A word counts again once the running total is used up. What lies between the
+    segments found is searched by itself, so that words of one segment take nothing
+    from the next.
+    """
+    found, parts = [], [(0, len(words))]
+    while parts:
+        first, last = parts.pop()
+        total, counted, seen, repeated = 0.0, [], set(), False
+        for w in words[first:last]:
+            s = scores[w]
+            if s > 0:
+                if w in seen:
+                    s, repeated = -DRIFT, True
+                else:
+                    seen.add(w)
+            counted.append(s)
+            total += s
+            if total <= 0:
+                total = 0.0
+                seen.clear()
+        segments = [(first + a, first + b, s) for a, b, s in maximal_segments(counted)]
+        found += segments
+        if repeated:
+            gaps = zip([first, *(b for _, b, _ in segments)], [*(a for a, *_ in segments), last])
+            parts += [(a, b) for a, b in gaps if any(scores[w] > 0 for w in words[a:b])]
+    return sorted(found)
+
+
 def word_scores(labelled: DataFrame) -> dict[str, float]:
     """Log-odds of words and stems from ``labelled(text, toxic)``; only those that speak for toxicity."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))

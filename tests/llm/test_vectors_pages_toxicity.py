@@ -178,3 +178,13 @@ def test_links_are_found_across_many_codes(spark, monkeypatch):
     rows = np.ones(64) + generator.normal(scale=0.2, size=(400, 64))
     got = embedding_dedup.duplicate_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>"))
     assert got.agg(F.sum("n_links")).first()[0] >= 0.99 * 400 * 399
+
+
+def test_passages_are_found_after_single_toxic_words():
+    # Made-up text: each word stands alone early on, then all stand together, twice.
+    words = ["fool", "idiot", "bastard", "moron"]
+    model = toxicity.ToxicityModel(dict.fromkeys(words, 4.0), 0.0, 1.0, 1.0, -2.0)
+    calm = ["calm"] * 200
+    text = [x for w in words for x in (w, *calm)] + words + calm[:10] + words
+    found = model.evidence(model.segments(" ".join(text), {}))[1]
+    assert [(a, b) for a, b, _ in found] == [(804, 808), (818, 822)]
