@@ -26,12 +26,13 @@ WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Character classes of candidates, narrowest first, with the entropy in bits that a window must reach.
 CLASSES = ((r"^[0-9]+$", 3.2), (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.2), (r"^[a-z_-]+$|^[A-Z_-]+$", 4.25), (r"^[A-Za-z_/-]+$", 4.15), (r"", 3.85))
-#: Harmless strings that look random: UUIDs, alphabets and counting, placeholders, file paths.
+#: A string that starts like a path is searched by its long segments, each by itself.
+PATH, SEGMENT = r"^/?([A-Za-z0-9_-]{1,12}/){3,}", rf"[A-Za-z0-9+_=-]{{{WINDOW},}}"
+#: Harmless strings that look random: UUIDs, alphabets and counting, placeholders.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"(?i)abcdefgh|0123456789|1234567890",
     r"(?i)example|placeholder|changeme|xxxxx",
-    r"^/?([A-Za-z0-9_-]{1,12}/){3,}",
 )
 
 
@@ -100,6 +101,16 @@ def _is_random(value: Column) -> Column:
     return ~value.rlike("|".join(f"(?:{p})" for p in ALLOWED)) & (window_entropy(value) >= limit)
 
 
+def _path_segments(long: Column) -> Column:
+    """``long`` with each string that starts like a path replaced by its long segments, if it has any."""
+
+    def inside(m: Column) -> Column:
+        moved = lambda s: F.struct((m["start"] + s["start"]).alias("start"), s["kind_no"].alias("kind_no"), (m["start"] + s["end"]).alias("end"), s["found"].alias("found"))
+        return F.transform(_matches(m["found"], SEGMENT, "entropy"), moved)
+
+    return F.flatten(F.transform(long, lambda m: F.when(m["found"].rlike(PATH), inside(m)).otherwise(F.array(m))))
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """``(doc_id, base, spans)`` for each row of ``docs(doc_id, text)``.
 
@@ -128,7 +139,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     long_enough = lambda m: F.char_length(F.regexp_extract(m["found"], ASSIGN, 2)) >= MIN_VALUE
     none = F.array().cast("array<struct<start:int,kind_no:int,end:int,found:string>>")
     base = F.concat(*(F.coalesce(c, none) for c in (F.filter("assign", long_enough), F.col("access"), F.col("hex"))))
-    rows = rows.select("doc_id", "long", F.sort_array(base).alias("base"))
+    rows = rows.select("doc_id", _path_segments(F.col("long")).alias("long"), F.sort_array(base).alias("base"))
     apart = lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
     added = F.filter("long", lambda m: apart(m) & _is_random(m["found"]))
     return rows.select("doc_id", "base", F.sort_array(F.concat("base", added)).alias("spans"))
