@@ -33,8 +33,13 @@ class Mix:
 
 
 def _tokens(text: Column) -> Column:
-    """Words separated by ASCII white space, plus the mark that ends a document."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long") + 1
+    """Estimated tokens of a byte-level tokenizer, plus the mark that ends a document.
+
+    A quarter for each character and three quarters for each UTF-8 byte beyond its first,
+    which holds for scripts with and without spaces between words.
+    """
+    quarters = 3 * F.octet_length(text).cast("long") - 2 * F.char_length(text)
+    return F.coalesce(F.ceil(quarters / 4), F.lit(0)).cast("long") + 1
 
 
 def _draw(seed: int) -> Column:
