@@ -36,8 +36,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Tags that say nothing about where a word belongs.
 PLAIN = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th caption figure figcaption br hr img".split())
 ARTICLE = frozenset(("article", "main"))
-NEVER = frozenset("head title nav footer aside form menu dialog button".split())
-#: Words in a class, id or role that name parts beside the article.
+NEVER = frozenset("head title nav footer aside menu dialog button".split())
+#: Words in a class, id or role that name parts beside the article, unless the part holds the article or its heading.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup"
     r"|nav\w*|menu|breadcrumbs?|sidebar|widget|related|recommend\w*|share|sharing|social|comments?|respond|replies|disqus"
@@ -49,7 +49,11 @@ WORD_SCORE, ASIDE_SCORE, TAG_COST = 4.0, -4.0, 0.5
 
 @dataclass
 class Element:
-    """An open or closed element; ``aside`` also holds for all that is inside it."""
+    """An open or closed element; ``aside`` also holds for all that is inside it.
+
+    ``named`` elements are aside by their tag or class, unless they hold the article.
+    ``words`` counts what belongs to an article element or follows a heading.
+    """
 
     name: str
     context: str
@@ -57,6 +61,8 @@ class Element:
     article: bool
     parent: Element | None
     depth: int = field(default=0)
+    named: bool = field(default=False)
+    words: int = field(default=0)
 
 
 Piece = tuple[Element, str, bool]
@@ -66,6 +72,7 @@ def read_page(page: str) -> list[Piece]:
     """Texts and tags in order as (element, text, ends a block). Unclosed elements end with their parent."""
     at = root = Element("", "", False, False, None)
     pieces: list[Piece] = []
+    elements: list[Element] = []
     last = 0
     for m in TOKEN.finditer(page):
         if m.start() > last:
@@ -83,15 +90,54 @@ def read_page(page: str) -> list[Piece]:
         elif name not in VOID:
             kind = " ".join("".join(k) for k in KIND.findall(m["attributes"])) if m["attributes"] else ""
             heading = name == "header" and not at.article
-            aside = at.aside or name in NEVER or heading or (name not in ARTICLE | {"html", "body"} and bool(kind and ASIDE.search(kind)))
+            named = name == "form" or heading or (name not in ARTICLE | {"html", "body"} and bool(kind and ASIDE.search(kind)))
             context = at.context if name in PLAIN and not kind else f"{name} {kind}".strip()
-            at = Element(name, context, aside, at.article or name in ARTICLE, at, at.depth + 1)
+            at = Element(name, context, at.aside or name in NEVER, at.article or name in ARTICLE, at, at.depth + 1, named)
+            elements.append(at)
         pieces.append((at, "", name not in INLINE))
     if last < len(page):
         pieces.append((at, page[last:], False))
+    if any(e.named for e in elements):
+        for e in article_holders(pieces, elements):
+            e.named = False
+        for e in elements:
+            e.aside = e.aside or e.named or e.parent.aside
     return pieces
 
 
+def article_holders(pieces: list[Piece], elements: list[Element]) -> list[Element]:
+    """Elements around the article and around its heading.
+
+    The article is the article element with most words of its own; comments and teasers
+    are often marked up as articles too. A page without one has it after the heading
+    of the highest level that most words follow.
+    """
+    owner: dict[int, Element | None] = {id(None): None}
+    for e in elements:
+        owner[id(e)] = e if e.name in ARTICLE and not e.aside else owner.get(id(e.parent))
+    headings = [e for e in elements if e.name in ("h1", "h2") and not e.aside]
+    top = min((e.name for e in headings), default="")
+    heading = None
+    for element, text, _ in pieces:
+        if element.name == top and not element.aside:
+            heading = element
+        if text and not element.aside:
+            for e in (owner.get(id(element)), heading):
+                if e is not None:
+                    e.words += len(text.split())
+    most = lambda found: max(found, key=lambda e: e.words, default=None)
+    article = most([e for e in elements if e.name in ARTICLE and not e.aside])
+    inside = headings if article is None else [e for e in headings if owner[id(e)] is article]
+    first = min((e.name for e in inside), default="")
+    inside = [e for e in inside if e.name == first]
+    found = []
+    for e in (article, most(inside) if article is None else next(iter(inside), None)):
+        while e is not None and e.parent is not None:
+            found.append(e)
+            e = e.parent
+    return found
+
+
 def best_region(pieces: list[Piece], weights: dict[str, float]) -> tuple[int, int]:
     """Start and end of the pieces with the highest total score, in one pass."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0

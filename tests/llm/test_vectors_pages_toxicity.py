@@ -112,6 +112,22 @@ def test_article_text_of_made_up_pages(spark):
         assert got == {i: (t, len(t)) for i, (_, t) in enumerate(PAGES)}
 
 
+#: Made-up pages whose article or heading stands in a part named like something beside it.
+STORY = "<p>The story goes on for a while and then it ends well.</p>"
+WRAPPED = [
+    (f"<article><header class='entry-header'><h1>Big title</h1></header>{STORY}</article>", "Big title "),
+    (f"<div class='content has-sidebar'><article><h1>Big title</h1>{STORY}</article><div class='sidebar'><p>Other posts</p></div></div>", "Big title "),
+    (f"<div class='content has-sidebar'><h1>Big title</h1>{STORY}<div class='sidebar'><p>Other posts</p></div></div>", "Big title "),
+    (f"<form id='page'><nav>Home</nav><div class='text'><h1>Big title</h1>{STORY}</div><footer>Foot</footer></form>", "Big title "),
+    (f"<article><h1>Big title</h1>{STORY}</article><div id='comments'><article><h2>Ann</h2><p>I like it</p></article></div>", "Big title "),
+]
+
+
+def test_article_text_inside_wrappers():
+    for page, title in WRAPPED:
+        assert html_text.main_text(page, {}) == title + "The story goes on for a while and then it ends well."
+
+
 def test_article_text_equals_the_marked_article(spark):
     import html as entities
     import re
