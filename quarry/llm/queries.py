@@ -10,6 +10,7 @@ from quarry.llm.html_text import extract_text, learn_weights
 from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.mixing import mixed_blocks
 from quarry.llm.packing import pack_documents
+from quarry.llm.passages import drop_repeated_passages
 from quarry.llm.secret_scan import scan_secrets, span_list
 from quarry.llm.simhash import simhash_groups
 from quarry.llm.token_records import read_token_records, write_token_records
@@ -93,3 +94,9 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document, how many stood in passages found earlier, and a digest of what stays."""
+    found = drop_repeated_passages(_table(spark, tables_dir, "documents"), window_words=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
