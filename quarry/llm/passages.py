@@ -6,11 +6,12 @@ corpus. Anchors are shorter runs of words that start only at positions whose rem
 ``PERIOD`` lies in ``COVER``. Any two remainders can be brought into the cover by one common
 shift below the period, so two copies of a window always share an anchor at the same place.
 
-1. Anchors are hashed and grouped. Of equal anchors in one batch only the earliest is sent,
-   so that a passage found in many documents does not make one long task.
+1. Anchors are hashed and brought together in buckets. Of equal anchors in one batch only the
+   earliest needs an answer, so that a passage found in many documents does not make one long
+   task. Rows travel packed and compressed, as there are nearly half as many anchors as words.
 2. Each repeated anchor is linked to its earliest copy. Anchors in a row that lead to the same
    earlier text, at the same distance, prove the whole run repeated.
-3. Around the other repeated anchors, whole windows are hashed (128 bits) and grouped.
+3. Around the other repeated anchors, whole windows are hashed and compared in the same way.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Differences of the cover's members give every remainder by the period.
@@ -31,8 +32,12 @@ PERIOD, COVER = 7, (0, 1, 3)
 NO_ID = -(2**63)
 #: Odd numbers: bases of the two running hashes, and a multiplier that spreads bits.
 BASES, SPREAD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
-ANCHOR_ROWS = "route long, doc_id long, tag long, at int, source long, again boolean"
-SPAN_ROWS = "route long, more long, doc_id long, tag long, at int, n int, known boolean"
+#: Bytes of text whose anchors meet in one bucket, about.
+BUCKET_BYTES = 32_000_000
+#: Packed rows: 48 bits of a hash (the bucket holds more), for windows a second hash, and where the words stand.
+PLACE = {"low": "<u4", "high": "<u2", "doc_id": "<i8", "tag": "<u4", "at": "<u4"}
+ANCHOR, SPAN = PLACE | {"source": "<i8", "again": "?"}, PLACE | {"more": "<u8", "n": "<u4", "known": "?"}
+PACKED = "bucket int, n int, rows binary"
 
 
 @lru_cache(maxsize=8)
@@ -67,6 +72,20 @@ def _spread(*values: np.ndarray) -> np.ndarray:
     return found
 
 
+def _source(doc: np.ndarray, tag: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """Number, never 0, of an earlier text and the distance to the place there."""
+    return (_spread(doc, tag, shift) | np.uint64(1)).view(np.int64)
+
+
+def _first_places(rows: dict[str, np.ndarray], asked: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row that asks, the earliest place with its keys, and whether there are several such rows."""
+    first, copies, asking = np.arange(len(asked)), np.zeros(len(asked), bool), np.flatnonzero(asked)
+    several = asking[_earliest(*(k[asking] for k in keys))[1]]
+    several = several[np.lexsort((rows["tag"][several], rows["at"][several], rows["doc_id"][several]))]
+    first[several], copies[several] = several[_earliest(*(k[several] for k in keys))[0]], True
+    return first, copies
+
+
 def _earliest(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row the first row with the same keys, and whether there are several."""
     order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
@@ -89,7 +108,30 @@ def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, kind)
 
 
-def anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def dealt(rows: dict[str, np.ndarray], key: np.ndarray, buckets: int, kinds: dict[str, str]) -> pa.RecordBatch:
+    """Rows packed into one for each bucket that the upper bits of ``key`` choose."""
+    bucket = (key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    order = np.argsort(bucket, kind="stable")
+    found, starts, sizes = np.unique(bucket[order], return_index=True, return_counts=True)
+    rows = rows | {"low": key & np.uint64(0xFFFFFFFF), "high": key >> np.uint64(32) & np.uint64(0xFFFF)}
+    columns, pack = [rows[c].astype(kind)[order] for c, kind in kinds.items()], zstandard.ZstdCompressor(level=1)
+    packed = [pack.compress(b"".join(c[at : at + n].tobytes() for c in columns)) for at, n in zip(starts, sizes)]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(packed, pa.binary())], ["bucket", "n", "rows"])
+
+
+def gathered(bucket: pa.Table, kinds: dict[str, str]) -> dict[str, np.ndarray]:
+    """All rows of one bucket; ``key`` is what is left of the hash."""
+    parts, unpack = {c: [] for c in kinds}, zstandard.ZstdDecompressor()
+    for n, packed in zip(bucket.column("n").to_pylist(), bucket.column("rows")):
+        rows, at = unpack.decompress(packed.as_py()), 0
+        for c, kind in kinds.items():
+            parts[c].append(np.frombuffer(rows, kind, n, at))
+            at += parts[c][-1].nbytes
+    rows = {c: np.concatenate(p) for c, p in parts.items()}
+    return rows | {"key": rows.pop("high").astype(np.uint64) << np.uint64(32) | rows.pop("low"), "tag": rows["tag"].astype(np.int64), "at": rows["at"].astype(np.int64)}
+
+
+def anchor_rows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Anchors of a batch of texts. Later copies within it already name their ``source``."""
     length = window - PERIOD + 1
     for b in batches:
@@ -108,14 +150,23 @@ def anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         key, at, doc, tag = _joined(hashes, np.uint64), _joined(places, np.int64), ids[who], tags[who]
         first, many = _earliest(key)
         later = (doc != doc[first]) | (at != at[first])
-        source = _spread(doc[first], tag[first], at[first] - at)
-        route = np.where(later, _spread(doc, tag, at), key)
         sent = later | (first == np.arange(len(key))) | (tag != tag[first])
-        columns = [route.view(np.int64), doc, tag, at.astype(np.int32)]
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c[sent]) for c in columns), pa.array(source.view(np.int64)[sent], mask=~later[sent]), pa.array(many[sent])],
-            ["route", "doc_id", "tag", "at", "source", "again"],
-        )
+        source = np.where(later, _source(doc[first], tag[first], at[first] - at), 0)
+        # A linked anchor needs no answer, so any bucket will do, and its hash can go.
+        key = np.where(later, _spread(doc, tag, at) >> np.uint64(48) << np.uint64(48), key)
+        columns = {"doc_id": doc, "tag": tag, "at": at, "source": source, "again": many}
+        yield dealt({c: v[sent] for c, v in columns.items()}, key[sent], buckets, ANCHOR)
+
+
+def linked_anchors(bucket: pa.Table) -> pa.Table:
+    """Repeated anchors of one bucket: ``(doc_id, tag, at, source)``; the earliest copies have no source."""
+    rows = gathered(bucket, ANCHOR)
+    doc, tag, at, source = (rows[c] for c in ("doc_id", "tag", "at", "source"))
+    first, copies = _first_places(rows, source == 0, rows["key"])
+    later = copies & ((doc != doc[first]) | (at != at[first]))
+    source = np.where(later, _source(doc[first], tag[first], at[first] - at), source)
+    hit = copies | rows["again"] | (source != 0)
+    return pa.table({"doc_id": doc[hit], "tag": tag[hit], "at": at[hit].astype(np.int32), "source": pa.array(source[hit], mask=source[hit] == 0)})
 
 
 def packed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +197,15 @@ def _covered(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def span_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def span_rows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Runs known to be repeated, and hashes of windows around the other repeated anchors."""
     length, unpack = window - PERIOD + 1, zstandard.ZstdDecompressor()
     for b in batches:
         ids, tags, rows = _in_order(b)
         texts, anchors, runs, open_windows = b.column("words"), b.column("anchors"), [], []
         for row in rows:
+            if not anchors[row].is_valid:
+                continue
             words = unpack.decompress(texts[row].as_py()).split()
             found = anchors[row].values
             at, source = found.field("at").to_numpy().astype(np.int64), found.field("source")
@@ -170,13 +223,20 @@ def span_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         first, _ = _earliest(one, two)
         later = (ids[row] != ids[row][first]) | (ask != ask[first])
         sent = later | (first == np.arange(len(ask))) | (tags[row] != tags[row][first])
-        doc, tag = np.r_[ids[who], ids[row][sent]], np.r_[tags[who], tags[row][sent]]
-        at, n = np.r_[at, ask[sent]], np.r_[n, np.full(sent.sum(), window)]
-        known = np.r_[np.ones(len(who), bool), later[sent]]
-        route = np.where(known, _spread(doc, tag, at), np.r_[np.zeros(len(who), np.uint64), one[sent]])
-        more = np.where(known, np.uint64(0), np.r_[np.zeros(len(who), np.uint64), two[sent]])
-        columns = [route.view(np.int64), more.view(np.int64), doc, tag, at.astype(np.int32), n.astype(np.int32), known]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["route", "more", "doc_id", "tag", "at", "n", "known"])
+        who, at, n = np.r_[who, row[sent]], np.r_[at, ask[sent]], np.r_[n, np.full(sent.sum(), window)]
+        known, none = np.r_[np.ones(len(at) - sent.sum(), bool), later[sent]], np.zeros(len(at) - sent.sum(), np.uint64)
+        key = np.where(known, _spread(ids[who], tags[who], at) >> np.uint64(48) << np.uint64(48), np.r_[none, one[sent]])
+        columns = {"doc_id": ids[who], "tag": tags[who], "at": at, "more": np.where(known, np.uint64(0), np.r_[none, two[sent]]), "n": n, "known": known}
+        yield dealt(columns, key, buckets, SPAN)
+
+
+def repeated_spans(bucket: pa.Table) -> pa.Table:
+    """Runs of one bucket that also start earlier: ``(doc_id, tag, at, n)``."""
+    rows = gathered(bucket, SPAN)
+    doc, at = rows["doc_id"], rows["at"]
+    first, _ = _first_places(rows, ~rows["known"], rows["key"], rows["more"])
+    hit = rows["known"] | (doc != doc[first]) | (at != at[first])
+    return pa.table({"doc_id": doc[hit], "tag": rows["tag"][hit], "at": at[hit].astype(np.int32), "n": rows["n"][hit].astype(np.int32)})
 
 
 def kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,18 +272,16 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFrame
     tag = F.xxhash64("text").bitwiseAND((1 << 32) - 1)
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), tag.alias("tag"), F.col("text").cast("binary").alias("text"))
 
-    anchors = rows.mapInArrow(lambda b: anchor_rows(b, window_words), ANCHOR_ROWS)
-    same = Window.partitionBy("route")
-    first = F.min(F.struct("doc_id", "at", "tag")).over(same)
-    anchors = anchors.withColumns({"first": first, "copies": F.count("*").over(same)}).where("source is not null or again or copies > 1")
-    later = F.struct("first.doc_id", "first.at") < F.struct("doc_id", "at")
-    source = F.coalesce("source", F.when(later, F.xxhash64("first.doc_id", "first.tag", F.col("first.at") - F.col("at"))))
-    anchors = anchors.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("at", source.alias("source"))).alias("anchors"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // BUCKET_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    anchors = rows.mapInArrow(lambda b: anchor_rows(b, window_words, buckets), PACKED).groupBy("bucket")
+    anchors = anchors.applyInArrow(linked_anchors, "doc_id long, tag long, at int, source long")
+    anchors = anchors.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("at", "source")).alias("anchors"))
 
+    # Both joins are outer ones, so that they share one shuffle of the words.
     packed = rows.mapInArrow(packed_words, "doc_id long, tag long, words binary")
-    spans = packed.join(anchors, ["doc_id", "tag"]).mapInArrow(lambda b: span_rows(b, window_words), SPAN_ROWS)
-    first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("route", "more"))
-    spans = spans.withColumn("first", first).where(F.col("known") | (F.col("first") < F.struct("doc_id", "at")))
+    spans = packed.join(anchors, ["doc_id", "tag"], "left").mapInArrow(lambda b: span_rows(b, window_words, buckets), PACKED)
+    spans = spans.groupBy("bucket").applyInArrow(repeated_spans, "doc_id long, tag long, at int, n int")
     spans = spans.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("at", "n")).alias("spans"))
 
     kept = packed.join(spans, ["doc_id", "tag"], "left").mapInArrow(kept_rows, "doc_id long, text string, n_words long, n_removed long")
