@@ -10,8 +10,10 @@ The steps follow the order the reporting rules need:
    as ``explode_outer(filter(array, predicate))`` so no join is planned.
 5. ``resolve_bidder``: keep rows whose bidder matched, delivered or is ``N/A``.
 6. ``attribute_revenue`` / ``activity_flags``: give delivery to the owning row.
-7. ``winning_unit`` / ``auction_flag`` / ``size_bid_totals``: windowed values,
-   all partitioned by ``(hour, reqId, ...)`` so one shuffle serves them all.
+7. ``winning_unit`` / ``auction_flag`` / ``size_bid_totals``: values over all rows of a
+   request. For most requests they are windows, all partitioned by ``(hour, reqId, ...)``, so
+   one shuffle serves them all. Requests with very many rows (``crowded_requests``) get
+   them from aggregates instead, joined back over a salted key.
 8. ``distinct_facts``: collapse fan-out copies on a fixed column list.
 
 Fan-out is deliberate: offsets survive the de-duplication, so n events
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import hour_start
+from quarry.session import stored
 
 HOUSE_BIDDER = "N/A"
 MODE_WORDS = ("auto", "man")
@@ -287,54 +290,65 @@ def activity_flags(flat: DataFrame) -> DataFrame:
     )
 
 
-def _req_window(*extra: str) -> Window:
-    return Window.partitionBy("hour", "reqId", *extra)
+REQUEST = ("hour", "reqId")
+#: Rows of one request that one task may hold, and parts that rows of larger requests are dealt to.
+CROWDED_ROWS, SALTS = 100_000, 64
 
 
-def winning_unit(df: DataFrame) -> DataFrame:
+def by_window(df: DataFrame, keys: tuple[str, ...], values: dict[str, Column]) -> DataFrame:
+    """Attach aggregates over the rows with equal ``keys`` as windows."""
+    same = Window.partitionBy(*keys)
+    return df.withColumns({name: value.over(same) for name, value in values.items()})
+
+
+def by_salted_join(df: DataFrame, keys: tuple[str, ...], values: dict[str, Column]) -> DataFrame:
+    """Attach the same aggregates through a join, so that equal ``keys`` may fill many tasks.
+
+    Sums are combined before they are shuffled. ``df`` needs a column ``salt`` from 0 to
+    ``SALTS`` - 1; each aggregate is repeated for every salt.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    found = df.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(*(v.alias(n) for n, v in values.items())).withColumn("_salt", salts)
+    same = F.col("salt") == F.col("_salt")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return df.join(found, same).drop("_salt", *(f"_{k}" for k in keys))
+
+
+def winning_unit(df: DataFrame, attach=by_window) -> DataFrame:
     """Rows with impression revenue take the request's winning ad unit: the
     first ``adUnitId`` with winning auction rows sorted first, ties broken by
     unit id. Other rows keep their own unit."""
     lose = F.when(F.col("auSz").isNotNull() & F.col("won"), 0).otherwise(1)
-    best = F.min(F.struct(lose.alias("lose"), F.col("adUnitId").alias("u"))).over(_req_window())
-    return df.withColumn(
-        "adUnit", F.when(F.col("rev") > 0, best["u"]).otherwise(F.col("adUnitId"))
-    )
+    df = attach(df, REQUEST, {"_best": F.min(F.struct(lose.alias("lose"), F.col("adUnitId").alias("u")))})
+    return df.withColumn("adUnit", F.when(F.col("rev") > 0, F.col("_best")["u"]).otherwise(F.col("adUnitId"))).drop("_best")
 
 
-def auction_flag(df: DataFrame) -> DataFrame:
+def auction_flag(df: DataFrame, attach=by_window) -> DataFrame:
     """1 on rows whose size label equals the smallest label of the request and
     bidder, NULL sorting first: a bidder with any delivery row gets none."""
-    w = _req_window("advName")
-    has_null = F.max(F.col("auSz").isNull().cast("int")).over(w) == 1
-    first = F.when(has_null, F.lit(None).cast("string")).otherwise(F.min("auSz").over(w))
-    return df.withColumn(
-        "auctions", F.when(F.col("auSz").isNotNull() & (F.col("auSz") == first), 1).otherwise(0)
-    )
+    values = {"_delivered": F.max(F.col("auSz").isNull().cast("int")), "_first": F.min("auSz")}
+    df = attach(df, (*REQUEST, "advName"), values)
+    counts = F.col("auSz").isNotNull() & (F.col("_delivered") == 0) & (F.col("auSz") == F.col("_first"))
+    return df.withColumn("auctions", F.when(counts, 1).otherwise(0)).drop(*values)
 
 
-def size_bid_totals(df: DataFrame) -> DataFrame:
+def size_bid_totals(df: DataFrame, attach=by_window) -> DataFrame:
     """Whole-partition totals per request, bidder, bid unit and size label on
     auction rows with ``impNum <= 0``: bid rows, bids, bid amount, wins and
-    won amount (the last also per ``impNum``). Other rows get 0."""
-    w = _req_window("adUnitId", "auSz", "advName")
-    w_amt = _req_window("advName", "adUnitId", "auSz", "impNum")
+    won amount (the last also per ``impNum``). Other rows get 0. A row that stands
+    for several equal ones (``copies``) counts as often."""
     first_imp = F.col("impNum") <= 0
     auction = first_imp & F.col("auSz").isNotNull()
     won = auction & F.col("won")
-
-    def total(expr: Column, window: Window, otherwise) -> Column:
-        return F.when(first_imp, F.sum(expr).over(window)).otherwise(otherwise)
-
-    return df.withColumns(
-        {
-            "auSzReqs": total(F.when(auction, 1).otherwise(0), w, F.lit(0).cast("bigint")),
-            "auSzBids": total(F.when(auction & (F.col("cpm") > 0), 1).otherwise(0), w, F.lit(0).cast("bigint")),
-            "auSzBidAmt": total(F.when(auction, F.col("cpm")).otherwise(0.0), w, F.lit(0.0)),
-            "auSzWins": total(F.when(won, 1).otherwise(0), w, F.lit(0).cast("bigint")),
-            "auSzWonAmt": total(F.when(won, F.col("cpm")).otherwise(0.0), w_amt, F.lit(0.0)),
-        }
-    )
+    times = F.col("copies") if "copies" in df.columns else F.lit(1)
+    count = lambda which: F.sum(F.when(which, times).otherwise(0))
+    amount = lambda which: F.sum(F.when(which, F.col("cpm") * times).otherwise(0.0))
+    keys = (*REQUEST, "adUnitId", "auSz", "advName")
+    totals = {"auSzReqs": count(auction), "auSzBids": count(auction & (F.col("cpm") > 0)), "auSzBidAmt": amount(auction), "auSzWins": count(won)}
+    df = attach(attach(df, keys, totals), (*keys, "impNum"), {"auSzWonAmt": amount(won)})
+    zero = {name: F.lit(0.0) if name.endswith("Amt") else F.lit(0).cast("bigint") for name in (*totals, "auSzWonAmt")}
+    return df.withColumns({name: F.when(first_imp, F.col(name)).otherwise(z) for name, z in zero.items()})
 
 
 def fact_projection(df: DataFrame) -> DataFrame:
@@ -364,8 +378,7 @@ def fact_projection(df: DataFrame) -> DataFrame:
 def distinct_facts(windowed: DataFrame) -> DataFrame:
     """Collapse fan-out copies on the fixed column list.
 
-    The input is partitioned by ``(hour, reqId)``, both in the list, so the
-    de-duplication needs no further exchange.
+    Input that is partitioned by ``(hour, reqId)``, both in the list, needs no further exchange.
     """
     return fact_projection(windowed).distinct()
 
@@ -374,8 +387,8 @@ def co_locate_requests(detail: DataFrame, partitions: int | None = None) -> Data
     """Shuffle requests by ``(hour, reqId)`` before exploding them, so every
     window and the de-duplication run without another exchange."""
     if partitions:
-        return detail.repartition(partitions, "hour", "reqId")
-    return detail.repartition("hour", "reqId")
+        return detail.repartition(partitions, *REQUEST)
+    return detail.repartition(*REQUEST)
 
 
 REQUEST_COLUMNS = (
@@ -384,24 +397,63 @@ REQUEST_COLUMNS = (
 )
 
 
-def windowed_rows(detail: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Detail to attributed, windowed rows (before de-duplication)."""
-    pruned = detail.select(*REQUEST_COLUMNS).transform(hour_buckets)
+def crowded_requests(detail: DataFrame) -> DataFrame:
+    """``(hour, reqId)`` of requests with more than ``CROWDED_ROWS`` rows, which are few by this bound."""
+    rows = detail.transform(hour_buckets).groupBy(*REQUEST).agg(F.count("*").alias("rows"))
+    return stored(rows.where(F.col("rows") > CROWDED_ROWS).select(*REQUEST), "crowded-requests")
+
+
+def attributed_rows(requests: DataFrame) -> DataFrame:
+    """Nested requests with their ``hour`` to flat rows with delivery given to its owner."""
     return (
-        co_locate_requests(pruned, partitions)
-        .transform(request_defaults)
+        requests.transform(request_defaults)
         .transform(split_site_mode)
         .transform(unnest_request)
         .transform(match_bids)
         .transform(resolve_bidder)
         .transform(attribute_revenue)
         .transform(activity_flags)
-        .transform(winning_unit)
-        .transform(auction_flag)
-        .transform(size_bid_totals)
     )
 
 
+def request_values(rows: DataFrame, attach=by_window) -> DataFrame:
+    """The three steps that look at all rows of a request."""
+    for step in (winning_unit, auction_flag, size_bid_totals):
+        rows = step(rows, attach)
+    return rows
+
+
+def crowded_rows(requests: DataFrame) -> DataFrame:
+    """Rows with request values for requests that fill many tasks. Equal rows are one, with their number in ``copies``."""
+    columns = requests.columns
+    rows = requests.groupBy(*columns).agg(F.count("*").alias("copies"))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int"))
+    return request_values(attributed_rows(rows), by_salted_join)
+
+
+def _parts(detail: DataFrame, partitions: int | None) -> list[DataFrame]:
+    """Rows with request values: of most requests, and of crowded ones if there are any."""
+    requests = detail.select(*REQUEST_COLUMNS).transform(hour_buckets)
+    crowded = crowded_requests(detail)
+    if crowded.isEmpty():
+        return [request_values(attributed_rows(co_locate_requests(requests, partitions)))]
+    same = requests["hour"].eqNullSafe(crowded["hour"]) & requests["reqId"].eqNullSafe(crowded["reqId"])
+    others, many = (requests.join(crowded, same, how) for how in ("left_anti", "left_semi"))
+    return [request_values(attributed_rows(co_locate_requests(others, partitions))), crowded_rows(many)]
+
+
+def windowed_rows(detail: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Detail to attributed rows with request values (before de-duplication)."""
+    first, *rest = _parts(detail, partitions)
+    for rows in rest:
+        each = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        first = first.unionByName(each.select(first.columns))
+    return first
+
+
 def facts(detail: DataFrame, partitions: int | None = None) -> DataFrame:
     """Detail to de-duplicated stage-grain fact rows."""
-    return distinct_facts(windowed_rows(detail, partitions))
+    first, *rest = (distinct_facts(rows) for rows in _parts(detail, partitions))
+    for rows in rest:
+        first = first.unionByName(rows)
+    return first

@@ -1,12 +1,12 @@
 """Keeping the four ads reporting tables current while requests arrive.
 
-Ad requests stream in by arrival. Each micro-batch names the event hours it
-touches, counting only rows that arrive within the horizon (24 hours) of
-their event time; later stragglers are kept in the detail but trigger no
-rebuild. The touched hours are then recomputed from all detail there is
-by then and replaced in the stage, hourly, media
-and campaign tables. Replacing whole hours makes a replayed batch (after a
-failure or restart) rewrite the same rows, so the tables stay exact.
+Ad requests stream in by arrival. Each micro-batch names the requests it touches,
+counting only rows that arrive within the horizon (24 hours) of their event time;
+later stragglers are kept in the detail but trigger no rebuild. The measures of these
+requests are computed again from all their rows there are by then, and their hours are
+added up again in the stage, hourly, media and campaign tables. A late row thus costs
+its own request and a sum, not its whole hour. A replayed batch (after a failure or
+restart) writes the same rows, so the tables stay exact.
 """
 
 from __future__ import annotations
@@ -19,35 +19,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.time import hour_start
 from quarry.plans import refresh
-from quarry.session import use_utc
 
 HORIZON_HOURS = 24
 
 
-def touched_hours(batch: DataFrame, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
-    """Distinct event hours of rows that arrived within ``horizon_hours`` of their event time."""
+def touched_requests(batch: DataFrame, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
+    """``(hour, reqId)`` of rows that arrived within ``horizon_hours`` of their event time."""
     on_time = F.col("landedAt") <= F.col("reqTime") + F.make_interval(hours=F.lit(horizon_hours))
-    return batch.where(on_time).select(hour_start(F.col("reqTime")).alias("hour")).distinct()
+    return batch.where(on_time).select(hour_start(F.col("reqTime")).alias("hour"), "reqId").distinct()
 
 
 def refresh_batch(
     spark: SparkSession, batch: DataFrame, detail: DataFrame, media: DataFrame,
     tables: refresh.ReportTables, horizon_hours: int = HORIZON_HOURS,
 ) -> list[str]:
-    """Rebuild the hours one micro-batch touches; returns them.
-
-    The list of hours is bounded by the span of event time (one entry per
-    hour), so it is collected to plan the partition replacement.
-    """
-    use_utc(spark)
-    hours = sorted(
-        r[0] for r in touched_hours(batch, horizon_hours)
-        .select(F.date_format("hour", "yyyy-MM-dd HH:mm:ss")).collect()
-    )
-    if not hours:
-        return []
-    refresh.rebuild_hours(spark, detail, media, tables, hours)
-    return hours
+    """Rebuild the requests one micro-batch touches; returns the hours replaced."""
+    return refresh.rebuild_requests(spark, detail, media, tables, touched_requests(batch, horizon_hours))
 
 
 def start_refresh(
@@ -65,7 +52,7 @@ def start_refresh(
     def each(batch: DataFrame, batch_id: int) -> None:
         refresh_batch(spark, batch, detail(), media, tables, horizon_hours)
 
-    writer = arrivals.select("reqTime", "landedAt").writeStream.foreachBatch(each).option(
+    writer = arrivals.select("reqId", "reqTime", "landedAt").writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

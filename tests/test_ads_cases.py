@@ -8,8 +8,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import ads as ops
 from quarry.plans import ads as plans
-from quarry.plans.refresh import ReportTables, rebuild_hours, rebuild_local_hour, within_lookback
+from quarry.plans.refresh import ReportTables, rebuild_hours, rebuild_local_hour, rebuild_requests, within_lookback
 from quarry.session import new_work_dir
 
 MEASURES = ["impRequests", "auctions", "bidRequests", "bidAmt", "respTook", "paidImps", "rev"]
@@ -87,3 +88,54 @@ def test_lookback_bounds_reach_the_scan(spark, small_tables_dir):
     rows = within_lookback(spark.read.parquet(f"{small_tables_dir}/ad_requests.parquet"), "2026-04-01 10:30:00")
     pushed = rows._jdf.queryExecution().executedPlan().toString().split("PushedFilters:")[1].split("\n")[0]
     assert "GreaterThanOrEqual(reqTime" in pushed and "LessThan(reqTime" in pushed
+
+
+def measures(df) -> dict:
+    """Summed measures per hour of the event."""
+    return {r[0]: list(r[1:]) for r in df.groupBy(F.hour("hour")).agg(*[F.sum(m) for m in MEASURES]).collect()}
+
+
+def test_a_late_row_recomputes_its_own_request_alone(spark, detail, media):
+    tables = ReportTables.under(new_work_dir(spark, "late-rows"))
+    named = lambda name, **change: request(**change) | {"reqId": name}
+    touch = lambda *names, hour=10: spark.createDataFrame([(dt.datetime(2026, 3, 5, hour, tzinfo=dt.timezone.utc), n) for n in names], "hour timestamp, reqId string")
+    first = [named("a"), named("b", percent=50.0), named("c", hour=11)]
+    rebuild_requests(spark, detail(*first), media, tables, touch("a", "b").union(touch("c", hour=11)))
+    want = measures(plans.stage_summary(detail(*first), media))
+    assert measures(tables.read_stage(spark)) == want
+
+    # Another row of b arrives. Here the detail of a has changed as well, which must not be read.
+    later = [named("a", percent=0.0), named("b", percent=50.0), named("b", percent=50.0, imps=["x"]), named("c", hour=11)]
+    for _ in range(2):  # a repeated batch changes nothing
+        assert rebuild_requests(spark, detail(*later), media, tables, touch("b")) == ["2026-03-05 10:00:00"]
+        want = measures(plans.stage_summary(detail(first[0], *later[1:]), media))
+        assert measures(tables.read_stage(spark)) == want
+    assert {h: v[2] for h, v in measures(spark.read.parquet(tables.campaign)).items()} == {h: v[2] for h, v in want.items()}
+
+    # After a batch build of the hour, what was stored of its requests no longer counts.
+    rebuild_hours(spark, detail(*later), media, tables, ["2026-03-05 10:00:00"])
+    rebuild_requests(spark, detail(*later), media, tables, touch("b"))
+    assert measures(tables.read_stage(spark)) == measures(plans.stage_summary(detail(*later), media))
+
+
+def test_a_request_that_loses_all_rows_leaves_the_tables(spark, detail, media):
+    tables = ReportTables.under(new_work_dir(spark, "gone"))
+    touched = spark.createDataFrame([(dt.datetime(2026, 3, 5, 10, tzinfo=dt.timezone.utc), "r-UDM")], "hour timestamp, reqId string")
+    rebuild_requests(spark, detail(request()), media, tables, touched)
+    rebuild_requests(spark, detail(), media, tables, touched)
+    assert tables.read_stage(spark).count() == 0
+    assert rebuild_requests(spark, detail(), media, tables, touched.limit(0)) == []
+
+
+def test_a_request_with_very_many_rows_gets_the_same_values(spark, small_tables_dir, monkeypatch):
+    rows = spark.read.parquet(f"{small_tables_dir}/ad_requests.parquet")
+    crowd = F.pmod(F.xxhash64("reqId"), F.lit(3)) == 0
+    rows = rows.withColumns({"reqTime": F.when(crowd, F.lit("2026-03-05 10:15:00").cast("timestamp")).otherwise(F.col("reqTime")), "reqId": F.when(crowd, "crowd").otherwise(F.col("reqId"))})
+    rows = rows.union(rows.where("reqId = 'crowd'"))  # each of them arrives twice
+    columns = ["hour", "reqId", "advName", "adUnitId", "auSz", "impNum", "evNum", "adUnit", "auctions", "auSzReqs", "auSzBids", "auSzBidAmt", "auSzWins", "auSzWonAmt"]
+    found = []
+    for most in (10**6, 50):
+        monkeypatch.setattr(ops, "CROWDED_ROWS", most)
+        found.append([sorted(map(repr, df.collect())) for df in (ops.windowed_rows(rows).select(columns), ops.facts(rows))])
+    assert ops.crowded_requests(rows).count() == 1
+    assert found[0] == found[1] and found[0][0]
