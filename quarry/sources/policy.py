@@ -81,45 +81,57 @@ def write_transactions(txns: DataFrame, path: str, order: str = "lineNo") -> Non
     )
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(place, record, file)``: records of the CSV files under ``path`` as text, numbered from 0 in file order.
+
+    Quoted fields may span lines, yet files are read in blocks by many tasks. A line starts a
+    record if an even number of quotes stands before it in its file. That number is the sum of
+    one count for each earlier block, and a running count within the block. Fields that hold
+    a quote must be quoted. Blank lines between records are skipped. Unless its quotes are
+    closed, a record takes in all that follows in its file.
+    """
+    meta = {"file": F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start"), "at": F.monotonically_increasing_id()}
+    lines = spark.read.option("lineSep", "\n").text(path).withColumns(meta)
+    block = ["file", "block"]
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    until = lambda window, last: window.rowsBetween(Window.unboundedPreceding, last)
+    total = lambda value, window: F.coalesce(F.sum(value).over(window), F.lit(0))
+
+    per_block = lines.groupBy(block).agg(F.sum(quotes).alias("quotes"))
+    earlier = until(Window.partitionBy("file").orderBy("block"), -1)
+    before = per_block.select(*block, total("quotes", earlier).alias("before"))
+    in_block = Window.partitionBy(block).orderBy("at")
+    lines = lines.join(before, block).withColumn("inside", (F.col("before") + total(quotes, until(in_block, -1))) % 2 == 1)
+    lines = lines.where("inside or value not in ('', '\\r')").withColumn("start", (~F.col("inside")).cast("long"))
+
+    # One row for each block, so a single window can number them all.
+    earlier = until(Window.orderBy(block), -1)
+    first = lines.groupBy(block).agg(F.sum("start").alias("records")).select(*block, total("records", earlier).alias("first"))
+    lines = lines.join(first, block).withColumn("place", F.col("first") + total("start", until(in_block, 0)) - 1)
+    held = F.sort_array(F.collect_list(F.struct("block", "at", "value")))
+    records = lines.groupBy("place").agg(F.min("file").alias("file"), held.alias("held"))
+    return records.select("place", F.regexp_replace(F.array_join("held.value", "\n"), "\r$", "").alias("record"), "file")
+
+
 def read_transactions(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read the positional transaction CSV as text with its file order.
 
     Returns ``(rows, short_lines)``. Fields are taken by position with an
     explicit all-text schema, so nothing is inferred or converted; empty
     fields are ''. ``rowSeq`` is the 0-based position among data lines over
-    the part files in name order. A quoted field may span lines, so each part
-    file is read by one task; positions inside a file come from the scan
-    order, and each file's offset from a small per-file count. The header is
-    the first line of the first file. Lines with fewer than 16 fields are
-    returned apart, with their ``rowSeq`` and raw text.
+    the part files in name order; the header is the first line of the first
+    file. Lines with fewer than 16 fields are returned apart, with their
+    ``rowSeq`` and raw text.
     """
     schema = _text_schema(TEXT_COLUMNS, corrupt=True)
-    raw = (
-        _csv_options(spark.read)
-        .option("header", False)
-        .option("nullValue", "\u0000")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(schema)
-        .csv(path)
-    )
-    tagged = raw.withColumns({"_file": F.col("_metadata.file_path"), "_mono": F.monotonically_increasing_id()})
-    files = tagged.groupBy("_file").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per part file, joined back to place every line.
-    offsets = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    placed = tagged.join(offsets, "_file").withColumn(
-        "_line", F.col("_offset") + F.col("_mono") - F.col("_first")
-    )
-    data = placed.where(F.col("_line") > 0).withColumn("rowSeq", (F.col("_line") - 1).cast("bigint"))
-    # Quoted empty fields read as '' (no text reads as null), so a missing
-    # last field marks a short line even when the parser was asked for only
-    # some columns and left the corrupt-record column unset.
-    short = F.col(CORRUPT).isNotNull() | F.col(TEXT_COLUMNS[-1]).isNull()
-    rows = data.where(~short).select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS], "rowSeq")
-    rejects = data.where(short).select(
-        "rowSeq", "portalId", F.col("_file").alias("file"), F.col(CORRUPT).alias("line"),
-        F.lit("short line").alias("reason"),
-    )
+    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true", "nullValue": "\u0000", "columnNameOfCorruptRecord": CORRUPT,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    fields = F.from_csv("record", F.lit(schema.toDDL()), options)
+    data = csv_records(spark, path).where("place > 0").select((F.col("place") - 1).alias("rowSeq"), "record", "file", fields.alias("r"))
+    # Quoted empty fields read as '' (no text reads as null), so a missing last field marks a short line.
+    short = F.col("r")[CORRUPT].isNotNull() | F.col("r")[TEXT_COLUMNS[-1]].isNull()
+    rows = data.where(~short).select(*[F.coalesce(F.col("r")[c], F.lit("")).alias(c) for c in TEXT_COLUMNS], "rowSeq")
+    rejects = data.where(short).select("rowSeq", F.col("r")["portalId"].alias("portalId"), "file", F.col("record").alias("line"), F.lit("short line").alias("reason"))
     return rows, rejects
 
 

@@ -96,3 +96,26 @@ def test_command_payloads_equal_brute_force_objects(spark, tables_dir):
 def test_transaction_extract_count_equals_rows_read(spark, small_tables_dir):
     df = policy.policy_read_transactions(spark, small_tables_dir)
     assert df.count() == len(df.collect())
+
+
+def test_one_large_extract_is_read_by_many_tasks(spark, small_tables_dir, tmp_path):
+    txns = spark.read.parquet(f"{small_tables_dir}/policy_txns.parquet")
+    # Made-up names that span lines, hold quotes, or look like the end of a record.
+    odd = F.element_at(F.array(*map(F.lit, ['two\nlines', 'x"\n"y",\n', "\n\n", 'say "hi"', "", "plain"])), (F.col("lineNo") % 6 + 1).cast("int"))
+    txns = txns.withColumn("acctName", F.when(F.col("acctName").isNotNull(), odd))
+    parts, whole = new_work_dir(spark, "extract-parts"), str(tmp_path / "whole.csv")
+    policy_io.write_transactions(txns, parts)
+    files = spark.read.text(parts, wholetext=True).orderBy(F.col("_metadata.file_path")).collect()
+    (tmp_path / "whole.csv").write_text("".join(r["value"] for r in files), newline="")
+    want, short = ([sorted(map(tuple, df.drop("file").collect())) for df in policy_io.read_transactions(spark, parts)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows, rejects = policy_io.read_transactions(spark, whole)
+        assert spark.read.text(whole).rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, rows.collect())) == want
+        assert sorted(map(tuple, rejects.drop("file").collect())) == short
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(want) + len(short) == txns.count() and short
+    assert {r[-2] for r in want} == {r["acctName"] for r in txns.where("acctName is not null").collect()}
