@@ -16,7 +16,7 @@ from quarry.operators import ads as ops
 from quarry.operators import bidders
 from quarry.plans import ads as plans
 from quarry.plans import refresh
-from quarry.session import new_work_dir, use_utc
+from quarry.session import new_work_dir, stored, use_utc
 from quarry.sources import ads as sinks
 from quarry.sources.tables import read_table
 from quarry.streaming import ads as streams
@@ -277,19 +277,24 @@ def ads_stage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.stage_summary(_requests(spark, tables_dir), _media(spark, tables_dir))
 
 
-def ads_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage summary rolled up to 24 dimensions."""
-    return plans.hourly_summary(ads_stage_summary(spark, tables_dir))
+def stored_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage summary written once, for several roll-ups to read."""
+    return stored(ads_stage_summary(spark, tables_dir), "stage-summary")
 
 
-def ads_media_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ads_hourly_summary(spark: SparkSession, tables_dir: str, stage: DataFrame | None = None) -> DataFrame:
+    """Stage summary rolled up to 24 dimensions. ``stage`` is a stage summary at hand, if any."""
+    return plans.hourly_summary(stage or ads_stage_summary(spark, tables_dir))
+
+
+def ads_media_summary(spark: SparkSession, tables_dir: str, stage: DataFrame | None = None) -> DataFrame:
     """UDM stage measures by hour, mode, sid, template, advertiser, country, device, browser, OS."""
-    return plans.media_summary(ads_stage_summary(spark, tables_dir), _media(spark, tables_dir), "UDM")
+    return plans.media_summary(stage or ads_stage_summary(spark, tables_dir), _media(spark, tables_dir), "UDM")
 
 
-def ads_campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ads_campaign_summary(spark: SparkSession, tables_dir: str, stage: DataFrame | None = None) -> DataFrame:
     """UDM hourly-summary measures by hour, sid and campaign."""
-    return plans.campaign_summary(ads_hourly_summary(spark, tables_dir), "UDM")
+    return plans.campaign_summary(ads_hourly_summary(spark, tables_dir, stage), "UDM")
 
 
 def ads_hourly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -440,12 +440,14 @@ def policy_document_io(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def policy_patch_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quote documents of converted transactions with four keys repaired."""
+    """Quote documents of converted transactions with four keys repaired, written to a new folder and read back."""
     m = _migration(spark, tables_dir)
     state = _state(spark, tables_dir)
     docs = io.classify_documents(read_table(spark, tables_dir, "quote_docs")).where(F.col("status") == "ok")
-    return plans.patch_documents(docs.select("portalId", "doc"), m.checked.unionByName(
-        m.non_policies, allowMissingColumns=True), state, "lifecycleState")
+    rows = m.checked.unionByName(m.non_policies, allowMissingColumns=True)
+    path = new_work_dir(spark, "patched-documents")
+    io.write_documents(plans.patch_documents(docs.select("portalId", "doc"), rows, state, "lifecycleState"), path)
+    return spark.read.parquet(path)
 
 
 def policy_strict_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.jobs import ads as jobs
 from quarry.operators import ads as ops
 from quarry.plans import ads as plans
 from quarry.plans.refresh import ReportTables, rebuild_hours, rebuild_local_hour, rebuild_requests, within_lookback
@@ -139,3 +140,22 @@ def test_a_request_with_very_many_rows_gets_the_same_values(spark, small_tables_
         found.append([sorted(map(repr, df.collect())) for df in (ops.windowed_rows(rows).select(columns), ops.facts(rows))])
     assert ops.crowded_requests(rows).count() == 1
     assert found[0] == found[1] and found[0][0]
+
+
+def test_sessions_clicks_default_impressions_time_outs_and_event_revenue(detail, media):
+    busy = request() | {"sessionStart": True, "events": [{"bidder": "someClk", "mid": 9, "rev": 0.75, "pubRev": 0.5}]}
+    busy["meta"] = busy["meta"] | {"defaultMids": [7, 8]}
+    busy["bidRequests"] = [*busy["bidRequests"], {"bidder": "someClk", "took": 10, "bidUnits": []}]
+    names = ["sessions", "clicks", "defImps", "timeOuts", "rev", "pubRev", "paidImps"]
+    total = lambda *rows: list(plans.stage_summary(detail(*rows), media).agg(*[F.sum(n) for n in names]).first())
+    # The house line serves both default media; the click tracker owns the event; x stated whether it timed out.
+    assert total(busy) == [1, 1, 2, 1, 0.75, 0.5, 0]
+    assert total(busy | {"sessionStart": None, "events": []}) == [0, 0, 2, 1, 0, 0, 0]
+
+
+def test_three_roll_ups_from_one_stored_stage(spark, small_tables_dir):
+    stage = jobs.stored_stage(spark, small_tables_dir)
+    for job in (jobs.ads_hourly_summary, jobs.ads_media_summary, jobs.ads_campaign_summary):
+        from_stage = job(spark, small_tables_dir, stage)
+        assert "ad_requests" not in " ".join(from_stage.inputFiles())
+        assert sorted(map(repr, from_stage.collect())) == sorted(map(repr, job(spark, small_tables_dir).collect()))

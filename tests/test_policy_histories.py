@@ -196,3 +196,53 @@ def test_numbers_follow_the_order_over_many_tasks(spark):
     rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("x"))
     got = numbered(rows.repartition(7).orderBy("x"), "line")
     assert got.where("line != x + 1").isEmpty() and got.count() == 5000
+
+
+def test_parents_may_be_renewals(spark):
+    """Two terms without new business: an issued renewal leads, else the one stamped last."""
+    rows = [  # term, place, type, id, status, stamp, follow-on
+        (0, 0, "renewal", "a", "created", 9, False), (0, 1, "renewal", "b", "issued", 1, False), (0, 2, "endorsement", "c", "issued", 2, True),
+        (1, 3, "renewal", "d", "created", 3, False), (1, 4, "renewal", "e", "declined", 5, False), (1, 5, "renewal", "f", "created", 5, False),
+        (1, 6, "cancellation", "g", "issued", 6, True), (2, 7, "endorsement", "h", "issued", 7, True),
+    ]
+    names = "termIdx int, pos int, transType string, portalId string, finalStatus string, stampSecs long, isFollowOn boolean"
+    checked = spark.createDataFrame([(*r, "P", 0) for r in rows], f"{names}, policyBase string, dupSeq int")
+    found = {r["portalId"]: (r["parentPortalId"], r["previousLead"]) for r in ops.link_parent(checked).collect()}
+    assert (found["c"], found["g"], found["h"], found["a"]) == (("b", None), ("e", "b"), (None, "e"), (None, None))
+
+
+def test_every_sort_key_of_the_report(spark, migration, state):
+    report = plans.migration_report(migration, state)
+    kinds = [f.dataType for f in report.schema["reportKey"].dataType.fields]
+    # One made-up row for each key, unset there and larger in all later ones; so each key decides once.
+    low, high = F.lit("2021-01-01"), F.lit("2022-01-01")
+    value = lambda v, kind: (v if kind.typeName() in ("string", "date", "timestamp") else F.year(v.cast("date"))).cast(kind)
+    keys = []
+    for i in range(len(kinds) + 1):
+        for first in (F.lit(None), low) if i < len(kinds) else (low,):
+            fields = [value(high, k) if j < i else value(first, k) if j == i else value(high if first is low else low, k) for j, k in enumerate(kinds)]
+            keys.append(F.struct(*(f.alias(n) for f, n in zip(fields, plans.KEY_FIELDS))))
+    rows = spark.range(1).select(F.explode(F.array(*keys)).alias("reportKey")).repartition(4)
+    found = [tuple(r["reportKey"]) for r in plans.order_report(rows).collect()]
+    assert found == sorted(found, key=lambda k: [(x is not None, x) for x in k]) and len(set(found)) > len(kinds)
+
+
+def test_repaired_documents(spark):
+    """Made-up quote documents: each of the four keys, an id with two rows, and other keys."""
+    docs = {
+        "a": {"status": "bound", "brokerNumber": "", "brokerNameAndNumber": "Smith & Sons (12345)", "note": {"x": [1, None]}},
+        "b": {"status": "rated", "brokerNumber": "7", "brokerNameAndNumber": "Other (9)", "createdDate": "old"},
+        "c": {"brokerNumber": 5, "brokerNameAndNumber": "no number"},
+        "d": {"status": "bound"},
+    }
+    rows = [("a", None, "2021-03-04 05:06:07", 1), ("b", None, "2021-01-01 00:00:00", 1), ("b", "2020-02-02", "2022-02-02 00:00:00", 2), ("c", None, None, 1), ("d", None, None, 1)]
+    rows = spark.createDataFrame(rows, "portalId string, created string, at string, rowSeq long")
+    rows = rows.select("portalId", F.col("created").cast("date").alias("createdEff"), F.col("at").cast("timestamp").alias("stamp"), "rowSeq")
+    state = spark.createDataFrame([("a", "t1", True), ("b", "t2", False), ("c", None, True)], "portalId string, termNumber string, active boolean")
+    held = spark.createDataFrame([(k, json.dumps(v)) for k, v in docs.items()] + [("a2", "{broken")], "portalId string, doc string")
+    found = {r["portalId"]: json.loads(r["doc"]) for r in plans.patch_documents(held, rows, state, "state").collect()}
+    assert found == {
+        "a": docs["a"] | {"status": "issued", "brokerNumber": "12345", "createdDate": "2021-03-04", "state": {"termNumber": "t1", "active": True}},
+        "b": docs["b"] | {"state": {"termNumber": "t2", "active": False}},
+        "c": docs["c"] | {"state": {"active": True}},
+    }
