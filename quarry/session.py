@@ -9,10 +9,14 @@ absent, a folder of the session's warehouse is used, which is shared as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -38,7 +42,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unique to this call, under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def steps_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``new_work_dir`` names inside this block when it ends.
+
+    Results must be written, or collected, before that, and to a folder named outside of it.
+    """
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        made = _made.get()
+        _made.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.jobs import ads, policy
-from quarry.session import new_work_dir
+from quarry.plans import refresh
+from quarry.session import new_work_dir, steps_removed, stored
 from quarry.sources import ads as sinks
 from quarry.sources import policy as policy_io
 
@@ -119,3 +121,24 @@ def test_one_large_extract_is_read_by_many_tasks(spark, small_tables_dir, tmp_pa
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(want) + len(short) == txns.count() and short
     assert {r[-2] for r in want} == {r["acctName"] for r in txns.where("acctName is not null").collect()}
+
+
+def test_steps_are_removed_after_a_run(spark, tmp_path):
+    kept, result = stored(spark.range(3).toDF("x"), "kept"), new_work_dir(spark, "result")
+    with steps_removed(spark):
+        step = stored(kept.selectExpr("x * 2 as x"), "step")
+        with steps_removed(spark):
+            stored(step, "inner").count()
+        step.write.parquet(result)
+    left = [os.path.exists(f.removeprefix("file://")) for df in (kept, step, spark.read.parquet(result)) for f in df.inputFiles()[:1]]
+    assert left == [True, False, True]
+
+
+def test_a_refresh_leaves_only_its_tables(spark, small_tables_dir):
+    root = new_work_dir(spark, "refresh-test")
+    folder = os.path.dirname(root)
+    before = set(os.listdir(folder))
+    read = lambda name: spark.read.parquet(f"{small_tables_dir}/{name}.parquet")
+    tables = refresh.ReportTables.under(root)
+    refresh.rebuild_hours(spark, read("ad_requests"), read("ad_media"), tables, ["2026-03-05 10:00:00"])
+    assert set(os.listdir(folder)) - before == {os.path.basename(root)}
