@@ -16,7 +16,7 @@ from quarry.llm.packing import pack_documents
 from quarry.llm.queries import toxicity_model
 from quarry.llm.simhash import drop_near_copies
 from quarry.llm.toxicity import keep_clean
-from quarry.session import stored
+from quarry.session import new_work_dir, steps_removed, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,8 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table under ``tables_dir``."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), f"stage-{name}")
-    return docs
+    """Apply all stages to the documents table under ``tables_dir``. Only the last result stays stored."""
+    result = new_work_dir(spark, "corpus")
+    with steps_removed(spark):
+        docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+        for name, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, tables_dir), f"stage-{name}")
+        STAGES[-1][1](spark, docs, tables_dir).write.parquet(result)
+    return spark.read.parquet(result)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.blocks import GROUP, paired_blocks
 from quarry.llm.components import connected_components, local_roots
-from quarry.llm.vectors import comparable, matrix, unit
+from quarry.llm.vectors import comparable, lengths, matrix, unit
 from quarry.session import stored
 
 #: Vectors that the codebooks are fitted on, at most, drawn by hash.
@@ -99,17 +100,27 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     Two ids are linked if their cosine, in double precision, is at least
     ``min_cosine``; a component is all that is reachable by links, named by its
     smallest id, which is the one kept. Vectors that cannot be compared (see
-    ``comparable``) link with nothing. Rows repeated in the input stay repeated, and an
+    ``comparable``) link with nothing, and vectors of different lengths not with each other. Rows repeated in the input stay repeated, and an
     id counts as one vector. Other columns are ignored.
     """
     keys = (F.xxhash64("vector").alias("key1"), F.xxhash64(F.lit(1), "vector").alias("key2"))
     everyone = stored(comparable(vectors).select("id", "vector", *keys), "vectors")
-    groups = everyone.groupBy(KEY).agg(F.min("id").alias("id"), F.any_value("vector").alias("vector"), F.count("*").alias("copies"))
-    points = stored(groups, "distinct-vectors")
-    sample = points.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    if sample.empty:
+    known = [_links(everyone.where(F.size("vector") == n), min_cosine) for n in lengths(everyone)]
+    if not known:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    out = ids.join(reduce(DataFrame.unionByName, known), F.col("vec_id") == F.col("id"), "left")
+    out = out.select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
+    return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _links(everyone: DataFrame, min_cosine: float) -> DataFrame:
+    """``(id, links, root)`` of vectors of one length."""
+    groups = everyone.groupBy(KEY).agg(F.min("id").alias("id"), F.any_value("vector").alias("vector"), F.count("*").alias("copies"))
+    points = stored(groups, "distinct-vectors")
+    drawn = F.xxhash64("id")
+    last = points.select(drawn.alias("at")).orderBy("at").limit(SAMPLE).agg(F.max("at")).first()[0]
+    sample = points.where(drawn <= last).orderBy(drawn).toPandas()
     rows = unit(matrix(sample["vector"]))
     half = (rows.shape[1] + 1) // 2
     codes = min(MAX_CODES, max(1, round(math.sqrt(points.count() / CELL_ROWS))))
@@ -160,7 +171,4 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     known = known.select(
         *KEY, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("root", "id").alias("root")
     )
-    known = everyone.select("id", *KEY).join(known, KEY)
-    out = ids.join(known, F.col("vec_id") == F.col("id"), "left")
-    out = out.select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
-    return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return everyone.select("id", *KEY).join(known, KEY).select("id", "links", "root")

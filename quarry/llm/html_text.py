@@ -44,6 +44,14 @@ ASIDE = re.compile(
     r"|footer|masthead|site-header|header|pagination|pager|login|search|complementary|contentinfo)(?=$|[\s_-])",
     re.I,
 )
+#: Elements whose end tag may be left out: the next of their kind ends them.
+KINDS = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "td": "td", "th": "td", "tr": "tr", "tbody": "tbody", "thead": "tbody", "tfoot": "tbody", "option": "option"}
+#: Further elements that end an open paragraph.
+ENDS_P = frozenset(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol pre section table ul".split()
+)
+#: Elements inside which those of a kind further out stay open.
+HIDES = {"ul": ("li",), "ol": ("li",), "menu": ("li",), "dl": ("dt",), "table": ("td", "tr", "tbody"), "select": ("option",)}
 WORD_SCORE, ASIDE_SCORE, TAG_COST = 4.0, -4.0, 0.5
 
 
@@ -63,14 +71,21 @@ class Element:
     depth: int = field(default=0)
     named: bool = field(default=False)
     words: int = field(default=0)
+    #: Open elements around this one, itself included, that a later one of their kind would end.
+    ends: dict[str, Element] = field(default_factory=dict, repr=False)
 
 
 Piece = tuple[Element, str, bool]
 
 
-def read_page(page: str) -> list[Piece]:
-    """Texts and tags in order as (element, text, ends a block). Unclosed elements end with their parent."""
+def read_page(page: str, names: bool = True) -> list[Piece]:
+    """Texts and tags in order as (element, text, ends a block).
+
+    Elements without an end tag end with the next of their kind, or with their parent. With
+    ``names`` false, classes, ids and roles exclude nothing.
+    """
     at = root = Element("", "", False, False, None)
+    open_names: Counter[str] = Counter()
     pieces: list[Piece] = []
     elements: list[Element] = []
     last = 0
@@ -81,18 +96,29 @@ def read_page(page: str) -> list[Piece]:
         name = (m["name"] or "").lower()
         if not name:
             continue
+        last_open = None
         if m["end"]:
-            up = at
-            while up is not root and up.name != name:
-                up = up.parent
-            if up is not root:
-                at = up.parent
-        elif name not in VOID:
+            while open_names[name]:
+                open_names[at.name] -= 1
+                found, at = at.name, at.parent
+                if found == name:
+                    break
+        else:
+            last_open = at.ends.get(KINDS.get(name, "p" if name in ENDS_P else ""))
+            if name in KINDS and name != "p" and "p" in at.ends and last_open is None:
+                last_open = at.ends["p"]
+            while last_open is not None and at is not last_open.parent:
+                open_names[at.name] -= 1
+                at = at.parent
+        if not m["end"] and name not in VOID:
             kind = " ".join("".join(k) for k in KIND.findall(m["attributes"])) if m["attributes"] else ""
             heading = name == "header" and not at.article
-            named = name == "form" or heading or (name not in ARTICLE | {"html", "body"} and bool(kind and ASIDE.search(kind)))
+            named = names and (name == "form" or heading or (name not in ARTICLE | {"html", "body"} and bool(kind and ASIDE.search(kind))))
             context = at.context if name in PLAIN and not kind else f"{name} {kind}".strip()
-            at = Element(name, context, at.aside or name in NEVER, at.article or name in ARTICLE, at, at.depth + 1, named)
+            at = Element(name, context, at.aside or name in NEVER, at.article or name in ARTICLE, at, at.depth + 1, named, 0, at.ends)
+            if name in KINDS or name in HIDES:
+                at.ends = {k: e for k, e in at.ends.items() if k not in HIDES.get(name, ())} | ({KINDS[name]: at} if name in KINDS else {})
+            open_names[name] += 1
             elements.append(at)
         pieces.append((at, "", name not in INLINE))
     if last < len(page):
@@ -156,45 +182,54 @@ def best_region(pieces: list[Piece], weights: dict[str, float]) -> tuple[int, in
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the article, white space as single spaces; empty if there is none."""
-    pieces = read_page(page or "")
+    page = page or ""
+    return _region_text(read_page(page), weights) or _region_text(read_page(page, names=False), weights)
+
+
+def _region_text(pieces: list[Piece], weights: dict[str, float]) -> str:
     start, end = best_region(pieces, weights)
-    around = None
+    around, within = None, set()
     for element, text, _ in pieces[start:end]:
         if not text.strip() or element.aside:
             continue
         around = around or element
-        while around is not element and not _inside(element, around):
-            around = around.parent
+        # Go up from both until they meet; what lies inside once stays inside.
+        path = []
+        while id(element) not in within and element is not around:
+            if element.depth > around.depth:
+                path.append(id(element))
+                element = element.parent
+            else:
+                within.add(id(around))
+                around = around.parent
+        within.update(path)
     if around is None:
         return ""
     while around.parent is not None and (around.name in PLAIN):
         around = around.parent
-    inside: dict[int, bool] = {}
+    inside = {id(around): True}
     out = []
     for element, text, block in pieces:
         key = id(element)
-        if key not in inside:
-            inside[key] = not element.aside and _inside(element, around)
+        if key not in inside:  # a parent always has a piece before its children
+            inside[key] = inside.get(id(element.parent), False)
         if block:
             out.append(" ")
-        elif text and inside[key]:
+        elif text and inside[key] and not element.aside:
             out.append(html.unescape(text))
     return " ".join("".join(out).split())
 
 
-def _inside(element: Element, around: Element) -> bool:
-    while element.depth > around.depth:
-        element = element.parent
-    return element is around
-
-
 def learn_weights(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> dict[str, float]:
     """Word scores by container, from pages of ``pages(html)`` that mark their article.
 
     The score is the log-odds of a word being inside the article, bounded so that no
     single container decides alone. Containers never seen keep the usual word score.
     """
-    labelled = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html").orderBy(F.xxhash64("html")).limit(max_pages)
+    drawn = F.xxhash64("html")
+    labelled = pages.where(F.lower("html").rlike("<(article|main)[ >]"))
+    last = labelled.select(drawn.alias("at")).distinct().orderBy("at").limit(max_pages).agg(F.max("at")).first()[0]
+    labelled = labelled.where(drawn <= F.lit(last).cast("long")).select("html", drawn.alias("at")).dropDuplicates(["at"]).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -28,12 +28,9 @@ CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 CLASSES = ((r"^[0-9]+$", 3.2), (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.2), (r"^[a-z_-]+$|^[A-Z_-]+$", 4.25), (r"^[A-Za-z_/-]+$", 4.15), (r"", 3.85))
 #: A string that starts like a path is searched by its long segments, each by itself.
 PATH, SEGMENT = r"^/?([A-Za-z0-9_-]{1,12}/){3,}", rf"[A-Za-z0-9+_=-]{{{WINDOW},}}"
-#: Harmless strings that look random: UUIDs, alphabets and counting, placeholders.
-ALLOWED = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"(?i)abcdefgh|0123456789|1234567890",
-    r"(?i)example|placeholder|changeme|xxxxx",
-)
+#: Harmless strings that look random: UUIDs, and alphabets, counting and placeholders within strings.
+ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+ALLOWED_PART = r"(?i)a?bcdefgh[i-z]*|0?123456789[0a-f]*|example|placeholder|changeme|x{5,}"
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
@@ -94,11 +91,12 @@ def window_entropy(value: Column) -> Column:
 
 
 def _is_random(value: Column) -> Column:
-    """Whether a window of ``value`` exceeds the limit of its class and no allowed form matches."""
+    """Whether a window of ``value``, outside its allowed parts, exceeds the limit of its class."""
     limit = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
         limit = F.when(value.rlike(pattern), F.lit(bits)).otherwise(limit)
-    return ~value.rlike("|".join(f"(?:{p})" for p in ALLOWED)) & (window_entropy(value) >= limit)
+    rest = F.split(value, ALLOWED_PART)
+    return ~value.rlike(ALLOWED) & F.exists(rest, lambda part: F.coalesce(window_entropy(part) >= limit, F.lit(False)))
 
 
 def _path_segments(long: Column) -> Column:

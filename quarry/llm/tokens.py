@@ -14,16 +14,18 @@ SPACE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 #: Parts that the split pattern never joins: a word with the space before it, or white space.
 PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 END = array("I", [0]).tobytes()
-#: Parts remembered, and texts split at a time; both bound the memory of a worker.
-CACHED_PARTS, TEXTS_AT_ONCE = 1_000_000, 64
+#: Characters of the parts remembered, and texts split at a time; both bound the memory of a worker.
+REMEMBERED, TEXTS_AT_ONCE = 40_000_000, 64
+#: What a part costs beside its characters, in the same unit.
+ENTRY = 24
 
 
 class TextEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library.
 
     The ids of a text are those of its parts in a row, so each distinct part is
-    encoded once and remembered. The memory is emptied when it holds
-    ``CACHED_PARTS``, which costs time but changes no result.
+    encoded once and remembered. When half of the memory is full, it becomes the older
+    half and the one before is forgotten; parts still in use move to the newer half.
     """
 
     def __init__(self, path: str):
@@ -33,17 +35,22 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text and the end mark, id 0, as unsigned little-endian 32-bit numbers."""
         for some in batched(texts, TEXTS_AT_ONCE):
             parts = [PART.findall(t or "") for t in some]
-            new = set().union(*parts)
-            if len(self.known) + len(new) > CACHED_PARTS:
-                self.known.clear()
-            new = list(new.difference(self.known))
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            new = list(set().union(*parts).difference(self.known))
+            if self.held > REMEMBERED // 2:
+                self.known, self.older, self.held = {}, self.known, 0
+                new = list(set().union(*parts))
+            unknown = [p for p in new if p not in self.older]
+            for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
                 self.known[part] = array("I", found.ids).tobytes()
+            self.known.update((p, self.older[p]) for p in new if p in self.older)
+            self.held += sum(map(len, new)) + ENTRY * len(new)
             yield from [b"".join(map(self.known.__getitem__, p)) + END for p in parts]
 
 
@@ -56,3 +63,10 @@ def worker_encoder(path: str) -> TextEncoder:
 def tokenizer_path(path: str | None = None) -> str:
     """``path``, or the 50k byte-level BPE file in the folder named by TOKENIZER_DIR."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def vocabulary_size(path: str) -> int:
+    """Number of ids that the tokenizer file can give."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()

@@ -87,7 +87,8 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
     A segment is maximal if none of its parts scores as much and no larger segment
     with that property holds it. Open candidates are kept with the running total to
-    their left and right; a new one joins those it improves on.
+    their left and right; a new one joins those it improves on. Each also knows the nearest
+    one before it that starts lower, so that none is looked at again and again.
     """
     total, open_segments = 0.0, []
     for i, s in enumerate(scores):
@@ -99,13 +100,13 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
         while True:
             j = len(open_segments) - 1
             while j >= 0 and open_segments[j][2] >= left:
-                j -= 1
+                j = open_segments[j][4]
             if j < 0 or open_segments[j][3] >= right:
-                open_segments.append((start, end, left, right))
+                open_segments.append((start, end, left, right, j))
                 break
-            start, _, left, _ = open_segments[j]
+            start, _, left, *_ = open_segments[j]
             del open_segments[j:]
-    return [(a, b, right - left) for a, b, left, right in open_segments]
+    return [(a, b, right - left) for a, b, left, right, _ in open_segments]
 
 
 def distinct_segments(words: list[str], scores: dict[str, float]) -> list[tuple[int, int, float]]:

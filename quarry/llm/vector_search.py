@@ -10,6 +10,7 @@ find is merged, and every candidate is ranked by its exact cosine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import GROUP, paired_blocks
-from quarry.llm.vectors import comparable, cosines, matrix, unit
+from quarry.llm.vectors import comparable, cosines, lengths, matrix, unit
 from quarry.session import stored
 
 #: Tables, directions of each, width of a cell for unit vectors, and buckets visited in each table.
@@ -94,11 +95,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     precision, ties go to the smaller id, and a vector is no neighbour of its own id.
     Vectors that cannot be compared take no part (see ``comparable``). A query that
     finds fewer than ``k`` in its buckets is compared with all vectors, in blocks.
+    Vectors of each length are searched among themselves.
     """
     points, asked = stored(comparable(vectors), "vectors"), stored(comparable(queries), "queries")
-    first = points.select(F.size("vector").alias("n")).first()
-    size = first["n"] if first else 1
-    asked = asked.where(F.size("vector") == size)
+    same = lambda rows, size: rows.where(F.size("vector") == size)
+    return reduce(DataFrame.unionByName, [_nearest(same(points, n), same(asked, n), n, k) for n in lengths(asked) or [1]])
+
+
+def _nearest(points: DataFrame, asked: DataFrame, size: int, k: int) -> DataFrame:
     found = _search(_hashed(points, size, 1), _hashed(asked, size, PROBES), k)
     found = stored(found.distinct(), "candidates")
     served = found.groupBy("query_id").count().where(F.col("count") >= k)

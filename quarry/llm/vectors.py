@@ -13,15 +13,18 @@ def comparable(vectors: DataFrame) -> DataFrame:
 
     Left out are null ids and vectors that are null, empty, zero, or hold a null or
     non-finite number. If an id repeats with different vectors, the smallest counts.
-    Only vectors of the most common length can be compared; others are left out.
+    Only vectors of one length can be compared with each other (see ``lengths``).
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    size = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("embedding") == (size["n"] if size else 0))
     return usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
 
 
+def lengths(points: DataFrame) -> list[int]:
+    """Lengths of ``points(vector)``; most tables have one, and each is searched by itself."""
+    return sorted(r[0] for r in points.select(F.size("vector")).distinct().collect())
+
+
 def matrix(column: pd.Series) -> np.ndarray:
     """Vectors of a column as rows, in double precision."""
     return np.array(column.tolist(), np.float64)

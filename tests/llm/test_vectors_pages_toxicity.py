@@ -128,6 +128,21 @@ def test_article_text_inside_wrappers():
         assert html_text.main_text(page, {}) == title + "The story goes on for a while and then it ends well."
 
 
+def test_elements_without_end_tags_end_with_the_next():
+    page = "<article><h1>T</h1><p class='notice'>Read this first<p>Two is the long story<ul><li class='share'>Send<li>one<ul><li>a</ul><li>two</ul><table><tr><td class='ad'>buy<td>cell<tr><td>last</table></article>"
+    assert html_text.main_text(page, {}) == "T Two is the long story one a two cell last"
+    assert html_text.main_text("<div class='page-header-fixed'><p>All there is</p></div>", {}) == "All there is"
+
+
+def test_vectors_of_several_lengths_are_compared_among_themselves(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [5.0, 0.1, 0.0]), (5, [1.0]), (6, [1.0, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.duplicate_vectors(vectors).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (0, 5), 6: (2, 3)}
+    near = vector_search.nearest_neighbours(vectors, vectors, k=2).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in near} == {(1, 1, 2), (2, 1, 1), (3, 1, 6), (3, 2, 4), (4, 1, 3), (4, 2, 6), (6, 1, 3), (6, 2, 4)}
+
+
 def test_article_text_equals_the_marked_article(spark):
     import html as entities
     import re
@@ -160,7 +175,7 @@ def test_maximal_segments_equal_their_definition():
             return [*split(a, i), (i, j, total), *split(j, b)]
 
         got = toxicity.maximal_segments(scores)
-        assert sum(t for *_, t in got) == sum(t for *_, t in split(0, len(scores)))
+        assert sorted(got) == sorted(split(0, len(scores)))
         assert all(sum(scores[a:b]) == t > 0 for a, b, t in got)
 
 
