@@ -7,7 +7,9 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain, filterfalse
+
+import numpy as np
 
 #: Characters that count as white space in the tokenizer's split pattern.
 SPACE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -18,6 +20,7 @@ END = array("I", [0]).tobytes()
 REMEMBERED, TEXTS_AT_ONCE = 40_000_000, 64
 #: What a part costs beside its characters, in the same unit.
 ENTRY = 24
+WORDS_AT_ONCE = 200
 
 
 class TextEncoder:
@@ -37,22 +40,31 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.held = 0
+        (self.line_end,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text and the end mark, id 0, as unsigned little-endian 32-bit numbers."""
         for some in batched(texts, TEXTS_AT_ONCE):
             parts = [PART.findall(t or "") for t in some]
-            new = list(set().union(*parts).difference(self.known))
             if self.held > REMEMBERED // 2:
                 self.known, self.older, self.held = {}, self.known, 0
-                new = list(set().union(*parts))
-            unknown = [p for p in new if p not in self.older]
-            for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-                self.known[part] = array("I", found.ids).tobytes()
-            self.known.update((p, self.older[p]) for p in new if p in self.older)
+            new = set(filterfalse(self.known.__contains__, chain.from_iterable(parts)))
             self.held += sum(map(len, new)) + ENTRY * len(new)
+            self.known.update((p, self.older[p]) for p in new.intersection(self.older))
+            self.known.update(self._encoded([p for p in new if p not in self.known]))
             yield from [b"".join(map(self.known.__getitem__, p)) + END for p in parts]
 
+    def _encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each part with its ids. Words are encoded many at a time with line ends between, which join with no word."""
+        words, spaces = [p for p in parts if not p.isspace()], [p for p in parts if p.isspace()]
+        for part, found in zip(spaces, self.tokenizer.encode_batch_fast(spaces, add_special_tokens=False)):
+            yield part, array("I", found.ids).tobytes()
+        lots = list(batched(words, WORDS_AT_ONCE))
+        for lot, found in zip(lots, self.tokenizer.encode_batch_fast(["\n".join(lot) for lot in lots], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends, ids = [*np.flatnonzero(ids == self.line_end).tolist(), len(ids)], ids.tobytes()
+            yield from ((word, ids[4 * at : 4 * end]) for word, at, end in zip(lot, (0, *(e + 1 for e in ends)), ends))
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(path: str) -> TextEncoder:
