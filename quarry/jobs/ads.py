@@ -350,6 +350,21 @@ def ads_unclaimed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bidders.unclaimed_revenue(_requests(spark, tables_dir))
 
 
+def ads_site_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest auction time-out per site that keeps 99 percent of the won bid value."""
+    return bidders.site_timeouts(_requests(spark, tables_dir))
+
+
+def ads_repair_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours whose reports lack requests that landed over 24 hours late. The reporting tables are
+    built from the rows that landed in time; then the hours found are repaired in them."""
+    detail, media = _requests(spark, tables_dir), _media(spark, tables_dir)
+    tables = refresh.ReportTables.under(new_work_dir(spark, "repaired-reports"))
+    in_time = refresh.landed_late(detail).where("not late").drop("late")
+    refresh.rebuild_requests(spark, in_time.drop("hour"), media, tables, in_time)
+    return refresh.repair_hours(spark, detail, media, tables)
+
+
 # DuckDB statements over the input tables (registered as views under their
 # names, session time zone UTC) stating what some of these jobs return; the
 # tests compare the jobs with them.
@@ -562,3 +577,28 @@ SELECT day, coalesce(item.bidder, '') AS bidder, count(*) AS items, sum(coalesce
   count(*) FILTER (WHERE c.n IS NULL) AS lostItems, coalesce(sum(item.rev) FILTER (WHERE c.n IS NULL), 0) AS lostRev
 FROM i LEFT JOIN c ON c.n = i.n AND c.bidder = i.item.bidder GROUP BY 1, 2
 """
+
+SITE_TIMEOUTS_SQL = """
+WITH b AS (SELECT coalesce(prebidSiteId, 0) AS site, unnest(bidRequests) AS b,
+             CASE WHEN meta.radPercent = 0 THEN 0 ELSE 100 / coalesce(meta.radPercent, 100) END AS w
+           FROM (SELECT DISTINCT * FROM ad_requests)),
+v AS (SELECT site, b.took AS took, w * coalesce(list_sum(list_transform(list_filter(
+        flatten(list_transform(coalesce(b.bidUnits, []), lambda u: coalesce(u.sizes, []))), lambda z: z.won), lambda z: z.cpm)), 0) AS value
+      FROM b WHERE b.bidder NOT IN ('', 'N/A') AND b.took IS NOT NULL),
+s AS (SELECT site, sum(value) AS wonAmt FROM v GROUP BY site HAVING sum(value) > 0),
+h AS (SELECT DISTINCT site, took, sum(value) OVER (PARTITION BY site ORDER BY took) AS held FROM v)
+SELECT site AS prebidSiteId, wonAmt, min(took) AS timeOut, min(held) AS keptAmt
+FROM h JOIN s USING (site) WHERE 100 * held >= 99 * wonAmt GROUP BY site, wonAmt
+"""
+
+REPAIR_HOURS_SQL = """
+WITH d AS (SELECT DISTINCT *, date_trunc('hour', reqTime) AS hour,
+             date_trunc('hour', landedAt) > date_trunc('hour', reqTime) + INTERVAL 24 HOUR AS late FROM ad_requests),
+r AS (SELECT hour, reqId, bool_and(late) AS missed,
+        sum(coalesce(list_sum(list_transform(imps, lambda i: i.rev)), 0)
+            + coalesce(list_sum(list_transform(events, lambda e: e.rev)), 0)) AS rev
+      FROM d GROUP BY hour, reqId)
+SELECT hour, count(*) FILTER (WHERE NOT missed) AS reported, count(*) FILTER (WHERE missed) AS missed,
+  sum(rev) FILTER (WHERE missed) AS missedRev
+FROM r GROUP BY hour HAVING bool_or(missed)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import policy as P
 from quarry.operators import policy as ops
+from quarry.operators import policy_book as book
 from quarry.plans import policy as plans
 from quarry.session import new_work_dir, stored, use_utc
 from quarry.sources import policy as io
@@ -470,6 +471,32 @@ def policy_verify_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.migration_problems(_txns(spark, tables_dir), _state(spark, tables_dir))
 
 
+def policy_strict_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction types without a lifecycle command. Commands are written, to a new folder, only if there are none."""
+    found = plans.strict_outbox(
+        _txns(spark, tables_dir), _lists(spark, tables_dir), _overrides(spark, tables_dir), _state(spark, tables_dir),
+        new_work_dir(spark, "strict-outbox"),
+    )
+    return found.withColumnRenamed("firstRow", "firstLine")
+
+
+def policy_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policies in force on the first day of each month, by line of business."""
+    return book.in_force(_txns(spark, tables_dir))
+
+
+def policy_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history that each transaction id belongs to, across policy numbers and previous transactions."""
+    return book.histories(_txns(spark, tables_dir))
+
+
+def policy_store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document store after a migration: converted documents patched, all others as they were, each with its outcome."""
+    docs = io.classify_documents(read_table(spark, tables_dir, "quote_docs"))
+    patched = plans.patch_store(docs, _txns(spark, tables_dir), _responses(spark, tables_dir))
+    return io.write_document_store(patched, new_work_dir(spark, "document-store"))
+
+
 # DuckDB statements over the input tables (registered as views under their
 # names, session time zone UTC) stating what some of these jobs return; the
 # tests compare the jobs with them.
@@ -726,3 +753,40 @@ SELECT * FROM (
   FROM (SELECT DISTINCT portalId FROM i) i LEFT JOIN s USING (portalId))
 WHERE problem IS NOT NULL
 """
+
+STRICT_TYPES_SQL = f"""
+WITH t AS (
+  SELECT *, {_base_sql('policyNum')} AS base FROM policy_txns
+  WHERE portalId <> '' AND {' AND '.join(f'{c} IS NOT NULL' for c in ops.TEXT_COLUMNS)}
+    AND portalId NOT IN (SELECT split_part(portalId, ',', 1) FROM policy_id_lists
+                         WHERE listName IN ('history', 'drop', 'exclude') AND portalId IS NOT NULL))
+SELECT transType, count(DISTINCT portalId) AS transactions, count(DISTINCT base) AS policies, min(lineNo) AS firstLine
+FROM t WHERE base <> '' AND transType NOT IN ('new business', 'renewal', 'endorsement', 'cancellation') GROUP BY transType
+"""
+
+IN_FORCE_SQL = f"""
+WITH t AS (
+  SELECT {_base_sql('policyNum')} AS base, LOB, transType, {_date_value_sql('effDate')} AS start,
+    {_date_value_sql('expDate')} AS stop, {_date_value_sql('cancelEffDate')} AS ended
+  FROM policy_txns WHERE transStatus IN ('issued', 'bound')),
+m AS (SELECT CAST(unnest(generate_series(DATE '2000-01-01', DATE '2099-12-01', INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT month, LOB, count(DISTINCT base) AS policies
+FROM t JOIN m ON month >= start AND month < stop
+WHERE base <> '' AND transType IN ('new business', 'renewal') AND NOT EXISTS (
+  SELECT 1 FROM t c WHERE c.base = t.base AND c.transType = 'cancellation'
+    AND c.ended >= t.start AND c.ended < t.stop AND c.ended <= month)
+GROUP BY month, LOB
+"""
+
+HISTORIES_SQL = f"""
+WITH RECURSIVE t AS (SELECT DISTINCT portalId AS id, prevPortalId AS prev, {_base_sql('policyNum')} AS base
+                     FROM policy_txns WHERE portalId <> ''),
+n AS (SELECT DISTINCT id, 'id ' || id AS hub FROM t
+      UNION SELECT id, 'base ' || base FROM t WHERE base <> ''
+      UNION SELECT id, 'id ' || prev FROM t WHERE prev IN (SELECT id FROM t)),
+r AS (SELECT id, id AS other FROM n
+      UNION SELECT r.id, b.id FROM r JOIN n a ON a.id = r.other JOIN n b ON b.hub = a.hub)
+SELECT r.id AS portalId, min(other) AS history, count(DISTINCT other) AS ids,
+  count(DISTINCT base) FILTER (WHERE base <> '') AS policies
+FROM r JOIN t ON t.id = r.other GROUP BY r.id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ads import HOUSE_BIDDER
 
 QUANTILE_PERCENT = 95
+KEPT_PERCENT = 99
 
 
 def _or_empty(items: Column) -> Column:
@@ -99,3 +100,27 @@ def unclaimed_revenue(detail: DataFrame) -> DataFrame:
         F.count_if("lost").alias("lostItems"),
         F.sum(F.when(F.col("lost"), F.col("rev")).otherwise(0.0)).alias("lostRev"),
     )
+
+
+def site_timeouts(detail: DataFrame) -> DataFrame:
+    """Per site, the shortest time-out that keeps 99% of the won bid value, and the value it keeps.
+
+    A bid request's value is what it won, scaled up by the request's sampling percentage. Values are first summed
+    per site and response time, so a site's running total takes one small row per distinct time.
+    """
+    percent = F.coalesce(F.col("meta")["radPercent"], F.lit(100.0))
+    asked = detail.distinct().select(
+        F.coalesce("prebidSiteId", F.lit(0)).alias("prebidSiteId"),
+        F.when(percent == 0, 0.0).otherwise(100.0 / percent).alias("w"),
+        F.explode("bidRequests").alias("b"),
+    )
+    asked = asked.where(~F.col("b")["bidder"].isin("", HOUSE_BIDDER) & F.col("b")["took"].isNotNull())
+    sizes = F.flatten(F.transform(_or_empty(F.col("b")["bidUnits"]), lambda u: _or_empty(u["sizes"])))
+    won = F.transform(F.filter(sizes, lambda s: s["won"]), lambda s: F.coalesce(s["cpm"], F.lit(0.0)))
+    value = F.col("w") * F.aggregate(won, F.lit(0.0), lambda total, cpm: total + cpm)
+    per_time = asked.groupBy("prebidSiteId", F.col("b")["took"].alias("took")).agg(F.sum(value).alias("value"))
+    site = Window.partitionBy("prebidSiteId")
+    upto = site.orderBy("took").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = per_time.select("prebidSiteId", "took", F.sum("value").over(upto).alias("held"), F.sum("value").over(site).alias("wonAmt"))
+    enough = held.where((F.col("wonAmt") > 0) & (F.col("held") * 100 >= F.col("wonAmt") * KEPT_PERCENT))
+    return enough.groupBy("prebidSiteId", "wonAmt").agg(F.min("took").alias("timeOut"), F.min_by("held", "took").alias("keptAmt"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import policy as P
 from quarry.operators import policy as ops
+from quarry.operators import policy_book as book
 from quarry.session import stored
 from quarry.sources.policy import CHECK_COLUMNS, REPORT_COLUMNS
 
@@ -66,6 +67,17 @@ def outbox(m: Migration, state: DataFrame) -> DataFrame:
     return both.withColumn("payload", ops.command_payload(both))
 
 
+def strict_outbox(txns: DataFrame, id_lists: DataFrame, overrides: DataFrame, state: DataFrame, path: str) -> DataFrame:
+    """Write the outbox to ``path`` only if every transaction type has a lifecycle command.
+
+    Returns the types that have none; no rows means that the commands were written.
+    """
+    unknown = stored(book.unknown_types(txns, id_lists), "unknown-types")
+    if unknown.isEmpty():
+        outbox(run_migration(txns, id_lists, overrides), state).write.parquet(path)
+    return unknown
+
+
 def report_rows(m: Migration) -> DataFrame:
     """Transactions that reach the report: processed rows not soft-deleted
     and rows without a policy, each with its policy's reason (if any)."""
@@ -343,35 +355,65 @@ def patch_documents(docs: DataFrame, rows: DataFrame, state: DataFrame, state_ke
     last = F.max_by(F.struct("createdEff", "stamp"), F.struct("rowSeq", "createdEff", "stamp")).alias("last")
     tx = rows.groupBy("portalId").agg(last).select("portalId", "last.*")
     j = docs.join(state_json, "portalId", "inner").join(tx, "portalId", "inner")
-    m = F.expr("try_cast(try_parse_json(doc) AS MAP<STRING, VARIANT>)")
-    j = j.withColumn("_m", m).where(F.col("_m").isNotNull())
+    created = F.when(F.col("createdEff").isNull(), F.col("stamp"))
+    patched = j.select("portalId", _patched(created, state_key).alias("doc"))
+    return patched.where(F.col("doc").isNotNull())
+
+
+def _patched(created: Column, state_key: str) -> Column:
+    """The JSON object ``doc`` with its four keys repaired, NULL if it is no object.
+
+    ``created`` is the instant whose date becomes ``createdDate``, if any; the JSON text
+    ``_state`` goes under ``state_key``.
+    """
+    fields = F.expr("try_cast(try_parse_json(doc) AS MAP<STRING, VARIANT>)")
 
     def text(key: str) -> Column:
-        v = F.col("_m")[key]
-        return F.when(F.expr(f"schema_of_variant(_m['{key}'])") == "STRING", F.expr(f"variant_get(_m['{key}'], '$', 'string')")).otherwise(
-            F.lit(None).cast("string")
-        )
-
-    status = text("status")
-    broker = F.coalesce(text("brokerNumber"), F.lit(""))
-    name_num = F.coalesce(text("brokerNameAndNumber"), F.lit(""))
-    inner = F.regexp_extract(name_num, r"^[^(]*\(([^)]*)\)", 1)
-    has_parens = name_num.rlike(r"^[^(]*\([^)]*\)")
-    def as_variant(sql: str) -> Column:
+        """The value of ``key`` if it is a string."""
+        value = fields[key]
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    def as_variant(value: Column) -> Column:
         # A JSON string value as a variant: wrap it in an object, parse, and take the field.
-        return F.expr(f"variant_get(parse_json(to_json(named_struct('v', {sql}))), '$.v', 'variant')")
-
-    updates = F.map_from_arrays(
-        F.array(F.lit("createdDate"), F.lit("status"), F.lit("brokerNumber"), F.lit(state_key)),
-        F.array(
-            F.when(F.col("createdEff").isNull() & F.col("stamp").isNotNull(), as_variant("date_format(stamp, 'yyyy-MM-dd')")),
-            F.when(status == "bound", as_variant("'issued'")),
-            F.when((broker == "") & has_parens, as_variant(
-                "regexp_extract(coalesce(variant_get(_m['brokerNameAndNumber'], '$', 'string'), ''), '^[^(]*\\\\(([^)]*)\\\\)', 1)")),
-            F.expr("parse_json(_state)"),
-        ),
+        return F.variant_get(F.parse_json(F.to_json(F.struct(value.alias("v")))), "$.v", "variant")
+
+    named = F.regexp_extract(text("brokerNameAndNumber"), r"^[^(]*\(([^)]*)\)", 1)
+    has_number = text("brokerNameAndNumber").rlike(r"^[^(]*\([^)]*\)")
+    updates = {
+        "createdDate": F.when(created.isNotNull(), as_variant(F.date_format(created, "yyyy-MM-dd"))),
+        "status": F.when(text("status") == "bound", as_variant(F.lit("issued"))),
+        "brokerNumber": F.when((F.coalesce(text("brokerNumber"), F.lit("")) == "") & has_number, as_variant(named)),
+        state_key: F.parse_json("_state"),
+    }
+    changed = F.map_filter(F.map_from_arrays(F.array(*map(F.lit, updates)), F.array(*updates.values())), lambda k, v: v.isNotNull())
+    kept = F.map_filter(fields, lambda k, v: ~F.map_contains_key(changed, k))
+    return F.to_json(F.map_concat(kept, changed))
+
+
+def patch_store(docs: DataFrame, txns: DataFrame, responses: DataFrame, state_key: str = "_pls") -> DataFrame:
+    """``(portalId, outcome, doc)`` of every classified document in ``docs``.
+
+    A document is converted if its transaction is in the extract and has recorded state.
+    Converted documents are 'patched', unless they are 'too large' or 'unparsable'; these and the ones 'not
+    converted' stay as they are. The creation date comes from the latest readable stamp, if no row of the
+    transaction carries a created date. ``state_key`` takes the last recorded item whole, with its policy view flag.
+    """
+    tx = txns.where("portalId != ''").groupBy("portalId").agg(
+        F.max(P.stamp_value(F.col("transStamp"))).alias("_stamp"),
+        F.bool_or(~P.is_missing_date(F.col("createdEffDate"))).alias("_dated"),
+    )
+    items = ops.state_items(responses).groupBy(F.col("item")["portalId"].alias("portalId")).agg(
+        F.max_by("item", F.struct("callSeq", "pos")).alias("item")
+    )
+    whole = F.col("item").withField("policyView", ops.view_flag(F.col("item")))
+    items = items.select("portalId", F.to_json(whole, {"ignoreNullFields": "false"}).alias("_state"))
+    known = docs.join(tx.join(items, "portalId"), "portalId", "left")
+    outcome = (
+        F.when(F.col("_state").isNull(), F.lit("not converted"))
+        .when(F.col("status") == "ok", F.lit("patched"))
+        .otherwise(F.col("status"))
+    )
+    patched = _patched(F.when(~F.col("_dated"), F.col("_stamp")), state_key)
+    return known.withColumn("outcome", outcome).select(
+        "portalId", "outcome", F.when(F.col("outcome") == "patched", patched).otherwise(F.col("doc")).alias("doc")
     )
-    set_updates = F.map_filter(updates, lambda k, v: v.isNotNull())
-    kept = F.map_filter(F.col("_m"), lambda k, v: ~F.array_contains(F.map_keys(set_updates), k))
-    patched = F.map_concat(kept, set_updates)
-    return j.select("portalId", F.to_json(patched).alias("doc"), inner.alias("_unused")).drop("_unused")

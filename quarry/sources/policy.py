@@ -201,3 +201,12 @@ def classify_documents(docs: DataFrame, id_col: str = "portalId", doc_col: str =
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write ``(portalId, doc)`` rows to a new location as Parquet."""
     docs.select("portalId", "doc").write.mode("errorifexists").parquet(path)
+
+
+def write_document_store(docs: DataFrame, path: str) -> DataFrame:
+    """Write ``(portalId, outcome, doc)`` as a new state of the document store and read it back.
+
+    Documents lie in one folder for each outcome, so those set aside are on record with their reason.
+    """
+    docs.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return docs.sparkSession.read.schema(docs.schema).parquet(path).select(docs.columns)
