@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import GROUP, paired_blocks
-from quarry.llm.components import connected_components, local_roots
+from quarry.llm.components import local_roots
 from quarry.llm.vectors import comparable, lengths, matrix, unit
+from quarry.operators.links import connected_components
 from quarry.session import stored
 
 #: Vectors that the codebooks are fitted on, at most, drawn by hash.

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import GROUP, bits_for, paired_blocks
-from quarry.llm.components import connected_components, local_roots
+from quarry.llm.components import local_roots
+from quarry.operators.links import connected_components
 from quarry.session import stored
 
 BITS = 64

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quarry.llm import components, embedding_dedup, html_text, toxicity, vector_search
+from quarry.operators.links import connected_components
 
 #: Made-up vectors: a tight group, copies, ties, and some that cannot be compared.
 random.seed(2)
@@ -89,7 +90,7 @@ def test_duplicate_vectors_equal_brute_force(vectors):
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 540)] + [(7, 7), (520, 3), (900, 901), (901, 900)]
-    got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     want = {i: 100 for i in range(100, 161)} | {i: 3 for i in (3, *range(500, 540))} | {900: 900, 901: 900}
     assert got == want
 
