@@ -7,17 +7,20 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched
 from string import punctuation
 
 import numpy as np
 
 #: Characters that count as white space in the tokenizer's split pattern.
 SPACE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-#: Parts that the split pattern never joins: a word with the space before it, or white space.
-PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Letters and digits of the Latin and Cyrillic scripts; the split pattern always parts them from marks that follow.
-LETTER = re.compile("(?=[0-z\u00C0-\u024F\u0410-\u044F])[^\\W_]")
+#: Letters of the Latin and Cyrillic scripts.
+LETTERS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0410-\u044F"
+#: Parts that the split pattern never joins: a run of letters or digits before a mark or white space, else all up to
+#: the next white space, each with the space before it; or white space.
+PART = re.compile(
+    f" ?(?:[{LETTERS}]++|[0-9]++)(?![^{SPACE}{re.escape(punctuation)}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
 END = array("I", [0]).tobytes()
 #: Characters of the parts remembered, and texts split at a time; both bound the memory of a worker.
 REMEMBERED, TEXTS_AT_ONCE = 40_000_000, 64
@@ -26,12 +29,6 @@ ENTRY = 24
 WORDS_AT_ONCE = 200
 
 
-def word_end(part: str) -> int:
-    """Where the marks after the word in ``part`` begin, or its length if the split pattern may join them."""
-    end = len(part.rstrip(punctuation))
-    return end if end and LETTER.match(part, end - 1) else len(part)
-
-
 class TextEncoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library.
 
@@ -64,15 +61,12 @@ class TextEncoder:
                 yield b"".join(found) + END
 
     def _learn(self, new: set[str]) -> None:
-        """Remember the ids of ``new`` parts; a word with marks after it takes those of the word and of the marks."""
+        """Remember the ids of ``new`` parts."""
         if self.held > REMEMBERED // 2:
             self.known, self.older, self.held = {}, self.known, 0
-        cut = {p: (p[:at], p[at:]) for p in new if p not in self.older and (at := word_end(p)) < len(p)}
-        whole = {p for p in chain(new.difference(cut), *cut.values()) if p not in self.known}
-        self.known.update((p, self.older[p]) for p in whole if p in self.older)
-        self.known.update(self._encoded(sorted(p for p in whole if p not in self.known)))
-        self.known.update((p, self.known[word] + self.known[marks]) for p, (word, marks) in cut.items())
-        self.held += sum(map(len, chain(whole, cut))) + ENTRY * (len(whole) + len(cut))
+        self.known.update((p, self.older[p]) for p in new if p in self.older)
+        self.known.update(self._encoded(sorted(p for p in new if p not in self.older)))
+        self.held += sum(map(len, new)) + ENTRY * len(new)
 
     def _encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each part with its ids. Words are encoded many at a time with line ends between, which join with no word."""
