@@ -28,6 +28,8 @@ TEXT_COLUMNS = (
     "cancelEffDate", "transStamp", "acctName",
 )
 POLICY_KEY = ("policyBase", "dupSeq")
+#: Transactions that one task validates. It sorts them for several windows at once and so holds them several times.
+ROWS_PER_TASK = 50_000
 # File order is the line position; distinct rows that share one are ordered by
 # these fields, so every ordering below is total up to exact repeats.
 TIE_BREAK = ("portalId", "transType", "transStatus", "transEffDate", "transStamp", "acctName")
@@ -270,6 +272,12 @@ def value_issues() -> Column:
 # Group
 
 
+def spread_policies(rows: DataFrame) -> DataFrame:
+    """Deal policies to as many tasks as their rows need, so that a task's memory does not grow with the table."""
+    tasks = max(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "policyBase")
+
+
 def split_duplicates(rows: DataFrame) -> DataFrame:
     """``dupSeq``: each new-business row after the first of its base, in file
     order, forms its own one-row policy; all other rows have 0."""
@@ -575,7 +583,7 @@ def term_verdicts(checked: DataFrame) -> DataFrame:
 def validate(rows: DataFrame) -> DataFrame:
     """Group, build terms and validate the policies among loaded rows
     (rows with an empty base pass through with ``dupSeq`` 0)."""
-    policies = rows.where(F.col("policyBase") != "")
+    policies = spread_policies(rows.where(F.col("policyBase") != ""))
     termed = build_terms(group_policies(split_duplicates(policies)))
     # Validation runs over every policy in one pass; a policy already rejected
     # while building terms then keeps its status and reports that reason.

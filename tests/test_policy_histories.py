@@ -246,3 +246,16 @@ def test_repaired_documents(spark):
         "b": docs["b"] | {"state": {"termNumber": "t2", "active": False}},
         "c": docs["c"] | {"state": {"active": True}},
     }
+
+
+def test_policies_are_spread_over_tasks_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 2, raising=False)
+    rows = [transaction(h, i, step, f"P{h}") for h in range(100) for i, step in enumerate(["N1", "E1"])]
+    schema = ", ".join(f"{c} string" for c in ops.TEXT_COLUMNS) + ", rowSeq long"
+    txns = spark.createDataFrame([tuple(r[c] for c in (*ops.TEXT_COLUMNS, "rowSeq")) for r in rows], schema)
+    lists = spark.createDataFrame([], "portalId string, listName string")
+    overrides = spark.createDataFrame([], "portalId string, effDate string, transStatus string")
+    checked = ops.validate(ops.load_transactions(txns, lists, overrides).rows)
+    per_task = checked.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_list("policyBase").alias("of")).collect()
+    assert len(per_task) > 40
+    assert sorted(len(set(r["of"])) * 2 for r in per_task) == sorted(len(r["of"]) for r in per_task)
