@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ads import HOUSE_BIDDER
+from quarry.operators.ads import HOUSE_BIDDER, distinct_requests
 
 QUANTILE_PERCENT = 95
 KEPT_PERCENT = 99
@@ -33,7 +33,7 @@ def scorecard(detail: DataFrame) -> DataFrame:
     per response time: the quantile then needs one small row per distinct time.
     """
     percent = F.coalesce(F.col("meta")["radPercent"], F.lit(100.0))
-    asked = detail.distinct().select(
+    asked = distinct_requests(detail).select(
         _utc_day(F.col("reqTime")).alias("day"),
         F.when(percent == 0, 0.0).otherwise(100.0 / percent).alias("w"),
         F.explode("bidRequests").alias("b"),
@@ -82,7 +82,7 @@ def unclaimed_revenue(detail: DataFrame) -> DataFrame:
     claimants = F.transform(
         F.filter("bidRequests", lambda b: (b["bidder"] != "") & unanswered(b["bidUnits"])), lambda b: b["bidder"]
     )
-    items = detail.distinct().select(
+    items = distinct_requests(detail).select(
         _utc_day(F.col("reqTime")).alias("day"),
         claimants.alias("claimants"),
         F.explode(F.concat(_or_empty(F.col("imps")), _or_empty(F.col("events")))).alias("item"),
@@ -109,7 +109,7 @@ def site_timeouts(detail: DataFrame) -> DataFrame:
     per site and response time, so a site's running total takes one small row per distinct time.
     """
     percent = F.coalesce(F.col("meta")["radPercent"], F.lit(100.0))
-    asked = detail.distinct().select(
+    asked = distinct_requests(detail).select(
         F.coalesce("prebidSiteId", F.lit(0)).alias("prebidSiteId"),
         F.when(percent == 0, 0.0).otherwise(100.0 / percent).alias("w"),
         F.explode("bidRequests").alias("b"),

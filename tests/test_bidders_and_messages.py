@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import ads as requests
 from quarry.operators import bidders
 from quarry.operators import regression as ops
 from quarry.plans.refresh import local_hour
@@ -85,3 +86,13 @@ def test_elements_with_equal_counts_share_a_rank(spark):
     rows = spark.createDataFrame([("<a>", 3, 9), ("<b>", 2, 2), ("<c>", 2, 5), ("<d>", 1, 1)], "element string, requests long, lines long")
     ranked = ops.rank_elements(rows).orderBy(F.col("element"))
     assert [r["rank"] for r in ranked.collect()] == [1, 2, 2, 4]
+
+
+def test_repeated_requests_are_dropped_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(requests, "COMPARED_ROWS", 5)
+    rows = spark.range(400).selectExpr(
+        "string(id % 200) reqId", "timestamp_seconds(id % 200) reqTime", "array(struct(id % 200 as rev)) imps"
+    )
+    kept = requests.distinct_requests(rows)
+    assert kept.select(F.spark_partition_id()).distinct().count() > 40
+    assert sorted(r["reqId"] for r in kept.collect()) == sorted(str(i) for i in range(200))
