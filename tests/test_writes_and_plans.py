@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.jobs import ads, policy
+from quarry.operators.ads import facts
 from quarry.plans import refresh
 from quarry.session import new_work_dir, steps_removed, stored
 from quarry.sources import ads as sinks
@@ -32,6 +33,28 @@ def test_replace_hours_is_idempotent_and_clears_empty_hours(spark):
     assert got == [(h("2026-03-01 00:00:00"), "UDM", 3), (h("2026-03-01 01:00:00"), "UDM", 9)]
 
 
+def test_replace_hours_writes_rows_once_and_may_read_its_own_table(spark):
+    hours = [f"2026-03-01 0{h}:00:00" for h in range(3)]
+    first = spark.createDataFrame([(h, n) for h in hours for n in range(4)], "hour string, n long")
+    first = first.withColumn("hour", F.col("hour").cast("timestamp"))
+    path = new_work_dir(spark, "self-test")
+    folders = lambda: set(os.listdir(os.path.dirname(path.removeprefix("file:"))))
+    before = folders()
+    sinks.replace_hours(spark, path, first, hours)
+    held = sinks.read_summary(spark, path, first.schema)
+    sinks.replace_hours(spark, path, held.where("hour < '2026-03-01 02:00:00'").withColumn("n", F.col("n") + 10), hours)
+    assert folders() - before == {os.path.basename(path)}
+    got = sorted((str(r["hour"]), r["n"]) for r in sinks.read_summary(spark, path, first.schema).collect())
+    assert got == [(h, n + 10) for h in hours[:2] for n in range(4)]
+
+
+def test_values_over_a_request_need_one_sort(spark, small_tables_dir):
+    detail = spark.read.parquet(f"{small_tables_dir}/ad_requests.parquet")
+    plan = facts(detail)._jdf.queryExecution().sparkPlan().toString()
+    executed = facts(detail)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 4 and executed.count("Sort [") == 1
+
+
 def test_report_csv_round_trip_keeps_awkward_text(spark):
     # Made-up report rows with commas, quotes, newlines and empty fields.
     awkward = ['a,b', 'say "hi"', "two\nlines", "", "  padded  ", "Zoë's"]
