@@ -128,6 +128,20 @@ def test_a_request_that_loses_all_rows_leaves_the_tables(spark, detail, media):
     assert rebuild_requests(spark, detail(), media, tables, touched.limit(0)) == []
 
 
+def test_bids_that_nothing_claims_are_dropped_before_deliveries_multiply_them(detail):
+    busy = request(imps=["owner", "nobody"], events=3, second_unit=True)
+    won = busy["bidRequests"][1]
+    others = [{"bidder": b, "took": 5, "bidUnits": []} for b in ("idle", "owner", "other", None)]
+    busy["bidRequests"] += [*others, won | {"bidder": ""}]
+    rows = ops.hour_buckets(detail(busy, request(kind="AMP")))
+    matched = rows.transform(ops.unnest_slots).transform(ops.unnest_bid_requests).transform(ops.match_bids)
+    assert {r["bidder"] for r in ops.claimable_bids(matched).collect()} == {"N/A", "x", "owner", "other"}
+
+    whole = ops.flatten(rows).transform(ops.resolve_bidder).transform(ops.attribute_revenue).transform(ops.activity_flags)
+    found = ops.attributed_rows(rows)
+    assert sorted(map(repr, found.select(whole.columns).collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_a_request_with_very_many_rows_gets_the_same_values(spark, small_tables_dir, monkeypatch):
     rows = spark.read.parquet(f"{small_tables_dir}/ad_requests.parquet")
     crowd = F.pmod(F.xxhash64("reqId"), F.lit(3)) == 0
