@@ -142,6 +142,18 @@ def test_bids_that_nothing_claims_are_dropped_before_deliveries_multiply_them(de
     assert sorted(map(repr, found.select(whole.columns).collect())) == sorted(map(repr, whole.collect()))
 
 
+def test_request_values_pass_the_windows_as_one_column(spark, small_tables_dir):
+    plans_left = [ops.facts(spark.read.parquet(f"{small_tables_dir}/ad_requests.parquet"))._jdf.queryExecution().optimizedPlan()]
+    seen = []
+    while plans_left:
+        node = plans_left.pop()
+        items = lambda found: [found.apply(i) for i in range(found.size())]
+        plans_left += items(node.children())
+        if node.nodeName() == "Window":
+            seen.append({column.name() for column in items(node.output())})
+    assert seen and all("request" in names and not names & set(ops.REQUEST_VALUES) for names in seen)
+
+
 def test_a_request_with_very_many_rows_gets_the_same_values(spark, small_tables_dir, monkeypatch):
     rows = spark.read.parquet(f"{small_tables_dir}/ad_requests.parquet")
     crowd = F.pmod(F.xxhash64("reqId"), F.lit(3)) == 0
